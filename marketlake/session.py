@@ -35,10 +35,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example with SparkContext.setCheckpointDir)"
-        )
+        # The warehouse folder is the other location a cluster shares between
+        # all executors; use a reserved folder below it.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError(
+                "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; "
+                "point spark.checkpoint.dir at a shared folder"
+            )
+        found = f"{warehouse.rstrip('/')}/_marketlake_checkpoints"
     return found.rstrip("/")
 
 
