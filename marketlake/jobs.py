@@ -8,10 +8,20 @@ table now see. See ``README.md`` for the list and what each job is for.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake import specs
+from marketlake.functions import quality
+from marketlake.functions.quality import flag_valid, to_money
+from marketlake.operators import merge
+from marketlake.operators.history import as_of
+from marketlake.operators.merge import classify_changes
+from marketlake.plans import analytics, approx, reports
 from marketlake.plans.catalog import Warehouse
+from marketlake.plans.silver import build_silver, prepare_batches
 
 
 def _silver_job(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -129,3 +139,240 @@ def monthly_performance(spark: SparkSession, root: str) -> DataFrame:
 def monthly_performance_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sales beside the true previous calendar month and year."""
     return _mart_job(spark, root, "monthly_performance", None, calendar=True)
+
+
+# Row-level rules and single-batch merges ------------------------------------------
+
+# The batch merged on its own by the single-batch jobs below: the run of
+# 2024-07-01 05:00 UTC, merged over everything landed before it.
+SAMPLE_BATCH = datetime(2024, 7, 1, 5, 0, tzinfo=timezone.utc)
+# Instant at which the customer history is read back by ``customers_as_of``.
+AS_OF_INSTANT = datetime(2024, 3, 31, 23, 59, 59, tzinfo=timezone.utc)
+
+
+def validity_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Landed order rows flagged valid when order, customer and purchase time are present."""
+    wh = Warehouse(spark, root)
+    return flag_valid(wh.landed("orders"), specs.ORDERS.required)
+
+
+def distinct_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Landed customer rows with exact repeats within a batch removed."""
+    return quality.distinct_batch(Warehouse(spark, root).landed("customers"))
+
+
+def money_cast(spark: SparkSession, root: str) -> DataFrame:
+    """Landed order lines with price and freight as exact decimals."""
+    return to_money(Warehouse(spark, root).landed("order_items"), specs.ORDER_ITEMS.money)
+
+
+def _split_at(wh: Warehouse, name: str, batch_at) -> tuple[DataFrame, DataFrame]:
+    landed = wh.landed(name)
+    at = F.lit(batch_at).cast("timestamp")
+    return landed.where(F.col("landed_at") < at), landed.where(F.col("landed_at") == at)
+
+
+def change_detect(spark: SparkSession, root: str) -> DataFrame:
+    """One order batch labelled new, changed or unchanged against the stored orders."""
+    wh = Warehouse(spark, root)
+    before, batch = _split_at(wh, "orders", SAMPLE_BATCH)
+    stored = build_silver(specs.ORDERS, before)
+    labelled = classify_changes(stored, batch, specs.ORDERS.keys, specs.ORDERS.tracked)
+    return labelled.select("order_id", "updated_at", "change")
+
+
+def scd1_merge(spark: SparkSession, root: str) -> DataFrame:
+    """One order-line batch upserted (type 1) into the lines stored before it."""
+    wh = Warehouse(spark, root)
+    before, batch = _split_at(wh, "order_items", SAMPLE_BATCH)
+    stored = build_silver(specs.ORDER_ITEMS, before)
+    prepared = prepare_batches(specs.ORDER_ITEMS, batch)
+    return merge.scd1_merge(stored, prepared, specs.ORDER_ITEMS.keys, specs.ORDER_ITEMS.tracked)
+
+
+def scd2_merge(spark: SparkSession, root: str) -> DataFrame:
+    """One product batch merged (type 2) into the product history stored before it."""
+    wh = Warehouse(spark, root)
+    before, batch = _split_at(wh, "products", SAMPLE_BATCH)
+    stored = build_silver(specs.PRODUCTS, before)
+    prepared = prepare_batches(specs.PRODUCTS, batch).drop("landed_at")
+    return merge.scd2_merge(stored, prepared, specs.PRODUCTS.keys, specs.PRODUCTS.tracked, SAMPLE_BATCH)
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Geolocation snapshot replaced by the latest full extract, validity-flagged."""
+    return _silver_job(spark, root, "geolocation")
+
+
+def customers_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """The customer table as it stood at a past instant, read from the history."""
+    history = Warehouse(spark, root).silver("customers")
+    return as_of(history, AS_OF_INSTANT).select(
+        "customer_id",
+        "customer_unique_id",
+        "customer_zip_code_prefix",
+        "customer_city",
+        "customer_state",
+        "is_valid",
+    )
+
+
+# Reports ---------------------------------------------------------------------------
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Missing required values and invalid rows per silver table and column."""
+    return reports.data_quality_report(Warehouse(spark, root))
+
+
+def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
+    """References between silver tables that point to nothing."""
+    return reports.orphan_reference_report(Warehouse(spark, root))
+
+
+def duplicate_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Merge keys repeated within a landed batch."""
+    return reports.duplicate_key_check(Warehouse(spark, root))
+
+
+def stale_update_report(spark: SparkSession, root: str) -> DataFrame:
+    """Order rows that overwrote a newer stored state."""
+    return reports.stale_update_report(Warehouse(spark, root))
+
+
+def watermark_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per run that a strict watermark extract would have missed."""
+    return reports.watermark_gap_report(Warehouse(spark, root))
+
+
+def audit_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Audited row counts beside the rows actually landed by each run."""
+    return reports.audit_reconciliation(Warehouse(spark, root))
+
+
+def scd2_history_check(spark: SparkSession, root: str) -> DataFrame:
+    """Integrity faults of the three history tables."""
+    return reports.scd2_history_check(Warehouse(spark, root))
+
+
+# Analyses --------------------------------------------------------------------------
+
+
+def order_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per purchase month and current status."""
+    return analytics.order_status_funnel(Warehouse(spark, root))
+
+
+def payment_installment_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, value and mean value per payment type and installments."""
+    return analytics.payment_installment_profile(Warehouse(spark, root))
+
+
+def zip_centroids(spark: SparkSession, root: str) -> DataFrame:
+    """One mean coordinate per zip prefix from usable points."""
+    return analytics.zip_centroids(Warehouse(spark, root))
+
+
+def order_delivery_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Seller-to-customer distance of every valid order line."""
+    return analytics.order_delivery_distance(Warehouse(spark, root))
+
+
+def category_translation(spark: SparkSession, root: str) -> DataFrame:
+    """Current products with the English name of their category."""
+    return analytics.category_translation(Warehouse(spark, root))
+
+
+def daily_sales_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue over every day of the sales span with a 7-day mean."""
+    return analytics.daily_sales_trend(Warehouse(spark, root))
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per basket size."""
+    return analytics.basket_size_distribution(Warehouse(spark, root))
+
+
+def review_response_time(spark: SparkSession, root: str) -> DataFrame:
+    """Review answer times per score."""
+    return analytics.review_response_time(Warehouse(spark, root))
+
+
+def state_to_state_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Sales flows from seller state to customer state."""
+    return analytics.state_to_state_flows(Warehouse(spark, root))
+
+
+def late_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Late deliveries per product category."""
+    return analytics.late_rate_by_category(Warehouse(spark, root))
+
+
+def canceled_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue lost to cancellations per purchase month."""
+    return analytics.canceled_revenue_by_month(Warehouse(spark, root))
+
+
+def customer_state_at_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with its customer's state when the order first landed."""
+    return analytics.customer_state_at_purchase(Warehouse(spark, root))
+
+
+def freight_share_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Price, freight and freight share per product category."""
+    return analytics.freight_share_by_category(Warehouse(spark, root))
+
+
+def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered and late orders and delivery days per seller."""
+    return analytics.seller_delivery_performance(Warehouse(spark, root))
+
+
+def seller_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Seller sales with position and cumulative share (Pareto curve)."""
+    return analytics.seller_concentration(Warehouse(spark, root))
+
+
+def category_review_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Review counts, mean score and poor-score share per category."""
+    return analytics.category_review_scores(Warehouse(spark, root))
+
+
+def state_month_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per current customer state and purchase month."""
+    return analytics.state_month_sales(Warehouse(spark, root))
+
+
+def customer_repeat_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of persons by their number of orders."""
+    return analytics.customer_repeat_purchase(Warehouse(spark, root))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly buyer cohorts and how many buy again k months later."""
+    return analytics.cohort_retention(Warehouse(spark, root))
+
+
+def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary value of every buyer."""
+    return analytics.rfm_scores(Warehouse(spark, root))
+
+
+def zip_region_components(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery regions of zip prefixes whose centroids chain within 25 km."""
+    return analytics.zip_region_components(Warehouse(spark, root))
+
+
+def approx_buyers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buying persons per customer state."""
+    return approx.approx_buyers_by_state(Warehouse(spark, root))
+
+
+def delivery_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery days per state."""
+    return approx.delivery_days_quantiles(Warehouse(spark, root))
+
+
+def top_products_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Products carrying a large share of all sold lines."""
+    return approx.top_products(Warehouse(spark, root))
