@@ -19,9 +19,23 @@ from marketlake.functions.quality import flag_valid, to_money
 from marketlake.operators import merge
 from marketlake.operators.history import as_of
 from marketlake.operators.merge import classify_changes
-from marketlake.plans import analytics, approx, reports
+from marketlake.plans import analytics, approx, pipeline, reports
 from marketlake.plans.catalog import Warehouse
+from marketlake.plans.ingest import ingest
 from marketlake.plans.silver import build_silver, prepare_batches
+from marketlake.sources.audit import (
+    append_audit,
+    append_events,
+    audit_events,
+    batch_audit,
+    latest_watermarks,
+    read_audit,
+    read_events,
+)
+from marketlake.sources.jdbc import newer_than
+from marketlake.sources.landing import archive_batches, land, read_archive, read_bronze
+from marketlake.sources.manifest import validate_manifest
+from marketlake.sources.warehouse import read_source
 
 
 def _silver_job(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -376,3 +390,147 @@ def delivery_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def top_products_approx(spark: SparkSession, root: str) -> DataFrame:
     """Products carrying a large share of all sold lines."""
     return approx.top_products(Warehouse(spark, root))
+
+
+# Extract, landing, audit ------------------------------------------------------------
+
+# Run time of the scheduled extract run reproduced by ``daily_ingest_run``.
+RUN_AT = datetime(2025, 1, 2, 5, 0, tzinfo=timezone.utc)
+# Watermark of the incremental extract reproduced by ``extract_incremental``.
+INCREMENTAL_WATERMARK = datetime(2024, 6, 30, 5, 0, tzinfo=timezone.utc)
+# Event log runs: audit rows before this instant are appended first, the rest second.
+EVENT_SPLIT = datetime(2024, 12, 20, tzinfo=timezone.utc)
+
+
+def warehouse_source(spark: SparkSession, root: str):
+    """Source tables by manifest name, read from the warehouse folder's landed rows
+    without their batch stamp (what the operational database holds)."""
+
+    def source(tablename: str) -> DataFrame:
+        spec = specs.BY_SOURCE.get(tablename)
+        if spec is None:
+            raise KeyError(f"no source table for {tablename!r}")
+        return read_source(spark, root, spec)
+
+    return source
+
+
+def extract_full(spark: SparkSession, root: str) -> DataFrame:
+    """Full-load extract of the geolocation table: every row and column."""
+    return warehouse_source(spark, root)(specs.GEOLOCATION.source)
+
+
+def extract_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Incremental extract of orders: rows stamped strictly after the watermark."""
+    orders = warehouse_source(spark, root)(specs.ORDERS.source)
+    return newer_than(orders, "updated_at", INCREMENTAL_WATERMARK)
+
+
+def latest_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Per manifest table, where its next incremental extract starts."""
+    wh = Warehouse(spark, root)
+    return latest_watermarks(wh.table("load_manifest"), wh.table("load_audit"))
+
+
+def manifest_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Each manifest row checked: active, load kind, accepted, and why not."""
+    return validate_manifest(Warehouse(spark, root).table("load_manifest"))
+
+
+def landing_write(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews landed as JSON lines (replacing the folder) and read back typed."""
+    wh = Warehouse(spark, root)
+    path = f"{wh.out}/landing/{specs.REVIEWS.source}"
+    land(read_source(spark, root, specs.REVIEWS), path)
+    return read_bronze(spark, path, specs.REVIEWS.schema)
+
+
+def landing_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed payment batch archived by day and batch, and read back."""
+    wh = Warehouse(spark, root)
+    path = f"{wh.out}/archive/{specs.PAYMENTS.source}"
+    archive_batches(wh.landed("payments"), path)
+    return read_archive(spark, path, specs.PAYMENTS.schema)
+
+
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One audit row per landed order batch, appended to an audit table and read back."""
+    wh = Warehouse(spark, root)
+    path = f"{wh.out}/audit"
+    append_audit(batch_audit(wh.landed("orders"), specs.ORDERS.source, "incremental"), path)
+    return read_audit(spark, path)
+
+
+def event_log_append(spark: SparkSession, root: str) -> DataFrame:
+    """Events of the audit rows appended to an empty event log in two runs."""
+    wh = Warehouse(spark, root)
+    path = f"{wh.out}/events"
+    audit = wh.table("load_audit")
+    split = F.lit(EVENT_SPLIT).cast("timestamp")
+    append_events(audit_events(audit.where(F.col("load_timestamp") < split)), path)
+    append_events(audit_events(audit.where(F.col("load_timestamp") >= split)), path)
+    return read_events(spark, path)
+
+
+def daily_ingest_run(spark: SparkSession, root: str) -> DataFrame:
+    """One scheduled extract run over the manifest: audit rows of every accepted table."""
+    wh = Warehouse(spark, root)
+    result = ingest(
+        spark,
+        wh.table("load_manifest"),
+        warehouse_source(spark, root),
+        f"{wh.out}/lake",
+        RUN_AT,
+        prior_audit=wh.table("load_audit"),
+    )
+    return result.audit.select("tablename", "load_type", "record_count", "high_watermark", "status")
+
+
+# Whole runs -------------------------------------------------------------------------
+
+
+def silver_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+    """All nine silver tables rebuilt and written; row, valid and active counts."""
+    written, _ = pipeline.silver_stage(Warehouse(spark, root))
+    return pipeline.silver_counts(written)
+
+
+def gold_refresh_run(spark: SparkSession, root: str) -> DataFrame:
+    """Silver tables written, then all seven marts published; their row counts."""
+    wh = Warehouse(spark, root)
+    pipeline.silver_stage(wh)
+    return pipeline.row_counts(pipeline.gold_stage(wh))
+
+
+def medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The whole refresh from landed batches to marts; row counts of every table."""
+    wh = Warehouse(spark, root)
+    tables = pipeline.medallion_refresh(spark, root, f"{wh.out}/lake", RUN_AT)
+    return pipeline.row_counts(tables)
+
+
+def mart_publish(spark: SparkSession, root: str) -> DataFrame:
+    """The category ranking published twice to one mart location, read back."""
+    wh = Warehouse(spark, root)
+    ranking = wh.mart("category_ranking")
+    wh.materialize("category_ranking", ranking)
+    return wh.materialize("category_ranking", ranking)
+
+
+def silver_replay_from_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Customer and product histories after replaying all their batches twice."""
+    wh = Warehouse(spark, root)
+    frames = []
+    for spec in (specs.CUSTOMERS, specs.PRODUCTS):
+        (key,) = spec.keys
+        history = pipeline.replay_history(spark, spec, wh.landed(spec.name))
+        frames.append(
+            history.select(
+                F.lit(spec.silver_name).alias("table_name"),
+                F.col(key).alias("key_value"),
+                "start_date",
+                "end_date",
+                "is_active",
+            )
+        )
+    return frames[0].unionByName(frames[1])
