@@ -5,8 +5,8 @@ WITH per_order AS (
     SELECT order_id, SUM(price) + SUM(freight_value) AS sales
     FROM silver_order_items GROUP BY order_id
 ), monthly AS (
-    SELECT CAST(EXTRACT(YEAR FROM o.order_purchase_timestamp) AS INTEGER) AS sales_year,
-           CAST(EXTRACT(MONTH FROM o.order_purchase_timestamp) AS INTEGER) AS sales_month,
+    SELECT CAST(EXTRACT(YEAR FROM o.order_purchase_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS sales_year,
+           CAST(EXTRACT(MONTH FROM o.order_purchase_timestamp AT TIME ZONE 'UTC') AS INTEGER) AS sales_month,
            CAST(SUM(s.sales) AS DECIMAL(38, 9)) AS total_sales
     FROM per_order s JOIN silver_orders o ON o.order_id = s.order_id
     GROUP BY 1, 2

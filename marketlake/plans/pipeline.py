@@ -13,13 +13,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from marketlake import specs
 from marketlake.plans.catalog import MART_NAMES, Warehouse
 from marketlake.plans.silver import refresh_silver
 from marketlake.sources import audit as audit_io
-from marketlake.sources.landing import archive_batches, land, read_archive, read_bronze
+from marketlake.sources.landing import land, read_bronze
 from marketlake.sources.tables import read_version, write_version
 
 COUNT_SCHEMA = StructType(
@@ -119,22 +119,18 @@ def _applied_batches(spark: SparkSession, lake: str, source: str) -> DataFrame:
 
 def _refresh_incremental(wh: Warehouse, lake: str, spec: specs.TableSpec) -> DataFrame:
     spark = wh.spark
-    landed = wh.landed(spec.name)
     applied = _applied_batches(spark, lake, spec.source)
-    # Batch stamps are one per extract run, so the applied list stays small.
-    new = landed.join(F.broadcast(applied), "landed_at", "left_anti")
-    archive = f"{lake}/archive/{spec.source}"
-    archive_batches(new, archive)
-    bronze = read_archive(spark, archive, spec.schema)
-    stamp = F.to_timestamp(F.col("batch_id"), "yyyyMMddHHmmss")
-    bronze = bronze.withColumn("landed_at", stamp).drop("archive_date", "batch_id")
-    bronze = bronze.join(F.broadcast(applied), "landed_at", "left_anti")
+    # Batch stamps are one per extract run, so the applied list stays small
+    # (bounded by the run schedule, not by the data) and is broadcast.
+    new = wh.landed(spec.name).join(F.broadcast(applied), "landed_at", "left_anti")
+    landing = f"{lake}/landing/{spec.source}"
+    land(new, landing, None)
+    bronze_schema = StructType(list(spec.schema.fields) + [StructField("landed_at", TimestampType(), True)])
+    bronze = read_bronze(spark, landing, bronze_schema)
     current = wh.read(spec.silver_name, spec.silver_schema())
     merged = refresh_silver(spec, current, bronze)
     written = write_silver(wh, spec, merged)
-    audit_io.append_audit(
-        audit_io.batch_audit(bronze, spec.source, "incremental"), f"{lake}/audit"
-    )
+    audit_io.append_audit(audit_io.batch_audit(bronze, spec.source, "incremental"), f"{lake}/audit")
     return written
 
 
@@ -156,9 +152,9 @@ def _refresh_snapshot(wh: Warehouse, lake: str, spec: specs.TableSpec, now: date
 def medallion_refresh(spark: SparkSession, root: str, lake: str, now: datetime) -> dict[str, DataFrame]:
     """One refresh from landed data to published marts, in data order.
 
-    Every not yet applied batch of the seven incremental tables is archived,
-    read back as typed bronze, merged into its silver table in batch order and
-    then recorded in the audit; the two snapshot tables are reloaded from
+    Every not yet applied batch of the seven incremental tables is landed
+    (JSON lines carrying the batch stamp), read back as typed bronze, merged
+    into its silver table in batch order and then recorded in the audit; the two snapshot tables are reloaded from
     their latest extract; finally all marts are rebuilt and published. Returns
     the written tables by name.
     """

@@ -69,6 +69,10 @@ def archive_batches(landed: DataFrame, archive: str, stamp_column: str = "landed
     out = landed.withColumn("archive_date", F.to_date(stamp)).withColumn(
         "batch_id", F.date_format(stamp, BATCH_ID_FORMAT)
     ).drop(stamp_column)
+    # Rebalance by partition value: adaptive execution then writes about one
+    # file per batch, splitting a large batch and packing small ones, instead
+    # of one file per batch from every input task.
+    out = out.hint("rebalance", "archive_date", "batch_id")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

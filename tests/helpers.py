@@ -20,15 +20,19 @@ def duckdb_frame(sql: str, sf_dir: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _float(v: float):
+    if math.isnan(v):
+        return None
+    return float(v)
+
+
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return _float(v)
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return _float(float(v))
     if isinstance(v, pd.Timestamp):
         if pd.isna(v):
             return None
@@ -60,7 +64,21 @@ def rows_of(pdf: pd.DataFrame, columns=None) -> list[tuple]:
     out = []
     for rec in pdf[cols].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _sort_key(row):
+    # Floats sort on a coarse rounding so that last-bit differences between
+    # engines cannot reorder otherwise equal rows.
+    return tuple(
+        (x is None, f"{x:.4f}" if isinstance(x, float) else str(x)) for x in row
+    )
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -72,4 +90,6 @@ def assert_same_rows(spark_df, expected: pd.DataFrame):
     want = rows_of(expected, columns=list(expected.columns))
     assert len(got) == len(want), f"row counts differ: {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference: {g} != {w}"
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), (
+            f"first difference: {g} != {w}"
+        )
