@@ -29,6 +29,7 @@ COMMIT_SCHEMA = StructType(
         StructField("path", StringType(), False),
         StructField("rows", LongType(), True),
         StructField("committed_at", TimestampType(), False),
+        StructField("tag", StringType(), True),
     ]
 )
 
@@ -37,27 +38,37 @@ def _commits_path(root: str) -> str:
     return f"{root.rstrip('/')}/_commits"
 
 
-def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """(version, path) of the newest committed version, or None."""
+def latest_commit(spark: SparkSession, root: str) -> dict | None:
+    """The newest commit record of the table at ``root`` (None if never written)."""
     try:
         log = spark.read.schema(COMMIT_SCHEMA).parquet(_commits_path(root))
-        newest = log.orderBy(F.col("version").desc()).select("version", "path").head(1)
-    except Exception as err:  # no commit log yet
+        newest = log.orderBy(F.col("version").desc()).head(1)
+    except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    if not newest:
+    return newest[0].asDict() if newest else None
+
+
+def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """(version, path) of the newest committed version, or None."""
+    found = latest_commit(spark, root)
+    if found is None:
         return None
-    return int(newest[0]["version"]), newest[0]["path"]
+    return int(found["version"]), found["path"]
 
 
 def write_version(
     df: DataFrame,
     root: str,
     partition_by: Sequence[str] = (),
-    columns: Sequence[str] | None = None,
+    tag: str | None = None,
 ) -> str:
-    """Write ``df`` as a new version of the table at ``root`` and commit it."""
+    """Write ``df`` as a new version of the table at ``root`` and commit it.
+
+    ``tag`` is stored with the commit (for example the id of the stream
+    micro-batch that produced the version).
+    """
     spark = df.sparkSession
     version = time.time_ns()
     previous = latest_version(spark, root)
@@ -68,9 +79,7 @@ def write_version(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    commit = spark.createDataFrame(
-        [(version, path, None, _now())], COMMIT_SCHEMA
-    )
+    commit = spark.createDataFrame([(version, path, None, _now(), tag)], COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(_commits_path(root))
     return path
 
