@@ -534,3 +534,20 @@ def silver_replay_from_archive(spark: SparkSession, root: str) -> DataFrame:
             )
         )
     return frames[0].unionByName(frames[1])
+
+
+# Models ------------------------------------------------------------------------------
+
+
+def late_delivery_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Chance that each open order arrives late, learned from delivered orders."""
+    from marketlake.plans.model import late_delivery_risk
+
+    return late_delivery_risk(Warehouse(spark, root))
+
+
+def monthly_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales history with trend-and-season forecasts for the next months."""
+    from marketlake.plans.forecast import monthly_sales_forecast as forecast
+
+    return forecast(Warehouse(spark, root))
