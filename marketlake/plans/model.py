@@ -22,6 +22,7 @@ from pyspark.sql.types import DoubleType
 
 from marketlake.plans.analytics import order_delivery_distance
 from marketlake.plans.catalog import Warehouse
+from marketlake.session import scratch_dir
 
 NUMERIC_FEATURES = (
     "promised_days",
@@ -111,18 +112,35 @@ class RiskModel:
     holdout_auc: float | None
 
 
-def fit_risk_model(features: DataFrame, holdout_share: float = 0.2) -> RiskModel:
-    """Fit on the earlier delivered orders; report AUC on the latest ``holdout_share``."""
+def _fit_saved(train: DataFrame, path: str) -> PipelineModel:
+    """Fit the pipeline, store the model at ``path`` and load it back.
+
+    The stored model is the artifact to score with later; loading it also
+    drops the training summary, which keeps a reference to the session and
+    must not travel with the scoring tasks.
+    """
+    risk_pipeline().fit(train).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
+def fit_risk_model(features: DataFrame, holdout_share: float = 0.2, path: str | None = None) -> RiskModel:
+    """Fit on the earlier delivered orders; report AUC on the latest ``holdout_share``.
+
+    The final model is then refitted on all delivered orders and stored below
+    ``path`` (a fresh folder in the shared checkpoint folder by default).
+    """
+    if path is None:
+        path = scratch_dir(features.sparkSession, "risk-model")
     delivered = _delivered(features)
     micros = F.unix_micros("order_purchase_timestamp")
     cutoff = delivered.agg(F.percentile_approx(micros, 1.0 - holdout_share, 10000).alias("c")).first()["c"]
     train = delivered.where(micros <= F.lit(cutoff))
     test = delivered.where(micros > F.lit(cutoff))
-    model = risk_pipeline().fit(train)
     auc = None
     if not test.isEmpty():
+        model = _fit_saved(train, f"{path}/holdout")
         auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(model.transform(test))
-    final = risk_pipeline().fit(delivered)
+    final = _fit_saved(delivered, f"{path}/final")
     return RiskModel(final, auc)
 
 
