@@ -118,12 +118,31 @@ def _ordered(df: DataFrame, batch_col: str, seed: bool) -> DataFrame:
     )
 
 
+def _split(batches: DataFrame, keys: Sequence[str], distinct: bool) -> tuple[DataFrame, DataFrame]:
+    """Rows with a complete key, and rows with a NULL key part (which never match).
+
+    With ``distinct``, rows equal in every column are dropped first. Exact
+    repeats share their key, so keyed rows are spread by key before the
+    repeat removal: it needs no shuffle of its own, and the merge window over
+    the same key reuses the partitioning. NULL-key rows are deduplicated
+    apart, so they never pile up in one task.
+    """
+    present = keys_present(keys)
+    keyed = batches.where(present)
+    loose = batches.where(~present)
+    if distinct:
+        keyed = keyed.repartition(*keys).distinct()
+        loose = loose.distinct()
+    return keyed, loose
+
+
 def apply_scd1(
     target: DataFrame | None,
     batches: DataFrame,
     keys: Sequence[str],
     tracked: Sequence[str],
     batch_col: str = "landed_at",
+    distinct: bool = False,
 ) -> DataFrame:
     """Type 1 upsert of any number of batches into ``target``, in batch order.
 
@@ -136,7 +155,8 @@ def apply_scd1(
     """
     columns = [c for c in batches.columns if c != batch_col]
     present = keys_present(keys)
-    rows = _ordered(batches.where(present), batch_col, seed=False)
+    keyed, loose = _split(batches, keys, distinct)
+    rows = _ordered(keyed, batch_col, seed=False)
     if target is not None:
         stored = _ordered(
             target.where(present).withColumn(batch_col, F.lit(None).cast(TimestampType())),
@@ -158,7 +178,7 @@ def apply_scd1(
         changed.withColumn("__last", last).where(F.col(_ORD) == F.col("__last")).select(*columns)
     )
 
-    inserted = batches.where(~present).select(*columns)
+    inserted = loose.select(*columns)
     out = current.unionByName(inserted)
     if target is not None:
         out = out.unionByName(target.where(~present).select(*columns))
@@ -182,6 +202,7 @@ def apply_scd2(
     keys: Sequence[str],
     tracked: Sequence[str],
     batch_col: str = "landed_at",
+    distinct: bool = False,
 ) -> DataFrame:
     """Type 2 merge of any number of batches into a history table, in batch order.
 
@@ -198,7 +219,8 @@ def apply_scd2(
     columns = silver + ["start_date", "end_date", "is_active"]
     present = keys_present(keys)
 
-    rows = _ordered(batches.where(present), batch_col, seed=False).withColumn(
+    keyed_rows, loose = _split(batches, keys, distinct)
+    rows = _ordered(keyed_rows, batch_col, seed=False).withColumn(
         "start_date", F.col(batch_col).cast(TimestampType())
     )
     kept = None
@@ -236,8 +258,7 @@ def apply_scd2(
     ).select(*columns)
 
     opened = (
-        batches.where(~present)
-        .withColumn("start_date", F.col(batch_col).cast(TimestampType()))
+        loose.withColumn("start_date", F.col(batch_col).cast(TimestampType()))
         .withColumn("end_date", F.lit(None).cast(TimestampType()))
         .withColumn("is_active", F.lit(True))
         .select(*columns)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType
 
 from marketlake.functions.geo import haversine_km, usable_point
+from marketlake.operators.ranking import ordered_positions
 from marketlake.plans.catalog import Warehouse
 from marketlake.plans.marts import TOTAL, is_late, pct
 
@@ -312,25 +313,22 @@ def seller_delivery_performance(wh: Warehouse) -> DataFrame:
 def seller_concentration(wh: Warehouse) -> DataFrame:
     """Sellers by sales with position and cumulative share of all sales (Pareto curve).
 
-    The ordered pass runs over one row per seller.
+    Positions and running sums are computed per bucket of sales in parallel
+    (``operators.ranking``), never in one ordered task.
     """
     per = (
         _sold(wh)
         .where(F.col("seller_id").isNotNull())
         .groupBy("seller_id")
         .agg((F.sum("price") + F.sum("freight_value")).cast(TOTAL).alias("total_sales"))
+        .withColumn("__sales", F.col("total_sales").cast(DoubleType()))
     )
-    order = Window.orderBy(F.col("total_sales").desc(), F.col("seller_id").asc())
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy()
-    return per.select(
+    ranked = ordered_positions(per, "total_sales", [F.col("seller_id").asc()], running="__sales")
+    return ranked.select(
         "seller_id",
         "total_sales",
-        F.row_number().over(order).cast(LongType()).alias("position"),
-        (
-            F.sum(F.col("total_sales").cast(DoubleType())).over(running)
-            / F.sum(F.col("total_sales").cast(DoubleType())).over(everything)
-        ).alias("cumulative_share"),
+        "position",
+        (F.col("running_total") / F.col("running_grand_total")).alias("cumulative_share"),
     )
 
 

@@ -8,7 +8,9 @@ order whose freights are all NULL has NULL sales.
 Plans aggregate before they join wherever the sums allow it: order lines are
 first summed per product (or per product and seller), so that a hot product
 or seller never reaches a join as millions of rows, only as one partial sum.
-Rankings run over one row per category, seller or month.
+Rankings run over one row per category or month in one ordered pass; the
+seller ranking, whose size grows with the business, is ranked in parallel
+buckets (``operators.ranking``).
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
+from marketlake.operators.ranking import ordered_positions
+
 TOTAL = DecimalType(38, 9)
 
 # Satisfaction labels per review score; any other score gets OTHER_LABEL.
@@ -107,10 +111,10 @@ def seller_ranking(
         .select("seller_id", _sales("p", "f").alias("total_sales"))
     )
     active = sellers.where(F.col("is_active")).select("seller_id")
-    ranked = _rank_desc(per_seller.join(active, "seller_id"), "total_sales", "sales_rank")
-    return ranked.select("seller_id", "total_sales", "sales_rank").orderBy(
-        F.col("total_sales").desc()
-    )
+    # Sellers grow with the business, so the ranking is computed per bucket of
+    # sales in parallel rather than in one ordered task.
+    ranked = ordered_positions(per_seller.join(active, "seller_id"), "total_sales")
+    return ranked.select("seller_id", "total_sales", F.col("rank").alias("sales_rank"))
 
 
 def order_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:

@@ -16,11 +16,17 @@ from marketlake.operators.merge import apply_scd1, apply_scd2, full_refresh
 from marketlake.specs import BATCH_COLUMN, SCD1, SCD2, SNAPSHOT, TableSpec
 
 
-def prepare_batches(spec: TableSpec, landed: DataFrame, batch_col: str = BATCH_COLUMN) -> DataFrame:
-    """Row rules of one table over landed rows carrying their batch stamp."""
+def prepare_batches(
+    spec: TableSpec, landed: DataFrame, batch_col: str = BATCH_COLUMN, distinct: bool = True
+) -> DataFrame:
+    """Row rules of one table over landed rows carrying their batch stamp.
+
+    With ``distinct`` false the exact-repeat removal of the table (if any) is
+    left to the merge, which does it inside its shuffle by key.
+    """
     cols = spec.columns + ([batch_col] if batch_col in landed.columns else [])
     df = landed.select(*cols)
-    if spec.distinct:
+    if spec.distinct and distinct:
         df = distinct_batch(df)
     df = to_money(df, spec.money)
     return flag_valid(df, spec.required)
@@ -41,11 +47,11 @@ def refresh_silver(
     if spec.strategy == SNAPSHOT:
         df = landed.select(*spec.columns)
         return full_refresh(df, spec.required)
-    batches = prepare_batches(spec, landed, batch_col)
+    batches = prepare_batches(spec, landed, batch_col, distinct=False)
     if spec.strategy == SCD1:
-        return apply_scd1(target, batches, spec.keys, spec.tracked, batch_col)
+        return apply_scd1(target, batches, spec.keys, spec.tracked, batch_col, distinct=spec.distinct)
     if spec.strategy == SCD2:
-        return apply_scd2(target, batches, spec.keys, spec.tracked, batch_col)
+        return apply_scd2(target, batches, spec.keys, spec.tracked, batch_col, distinct=spec.distinct)
     raise ValueError(f"unknown strategy {spec.strategy!r}")
 
 
