@@ -551,3 +551,13 @@ def monthly_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     from marketlake.plans.forecast import monthly_sales_forecast as forecast
 
     return forecast(Warehouse(spark, root))
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose valid payments differ from their line total, labelled."""
+    return reports.payment_reconciliation(Warehouse(spark, root))
+
+
+def table_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Newest batch, stamp and successful load per incremental table, and its lag."""
+    return reports.table_freshness(Warehouse(spark, root))

@@ -31,7 +31,7 @@ def history_violations(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     w = Window.partitionBy(*keys).orderBy("start_date", "end_date")
     prev_end = F.lag("end_date").over(w)
-    has_prev = F.lag("start_date").over(w).isNotNull() | (F.row_number().over(w) > 1)
+    has_prev = F.row_number().over(w) > 1
     marked = history.where(keys_present(keys)).select(
         *keys,
         F.col("is_active"),

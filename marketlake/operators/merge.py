@@ -63,26 +63,6 @@ def _duplicate_error(keys: Sequence[str], batch_col: str) -> Column:
     )
 
 
-def check_unique_keys(batch: DataFrame, keys: Sequence[str], batch_col: str | None = None) -> DataFrame:
-    """Lazily fail when a non-NULL key occurs twice within one batch.
-
-    The check runs inside the job that consumes the result, as a window over
-    the key (shuffled once), so it costs no separate pass.
-    """
-    part = list(keys) + ([batch_col] if batch_col else [])
-    w = Window.partitionBy(*part)
-    n = F.count(F.lit(1)).over(w)
-    msg = F.raise_error(
-        F.concat(
-            F.lit("merge key repeats within one batch: key="),
-            F.concat_ws("|", *[F.col(k).cast("string") for k in keys]),
-        )
-    )
-    keyed = batch.where(keys_present(keys))
-    checked = keyed.where(F.when(n > 1, msg.cast(BooleanType())).otherwise(F.lit(True)))
-    return checked.unionByName(batch.where(~keys_present(keys)))
-
-
 def classify_changes(
     target: DataFrame,
     batch: DataFrame,
