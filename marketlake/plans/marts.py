@@ -77,20 +77,19 @@ def _sales_of_sums(p: str, f: str) -> Column:
     return (F.sum(p) + F.sum(f)).cast(TOTAL)
 
 
-def seller_ranking(
+def seller_sales(
     items: DataFrame,
     products: DataFrame,
     orders: DataFrame,
     sellers: DataFrame,
     current_only: bool = False,
 ) -> DataFrame:
-    """Sales per active seller, ranked highest first with gaps after ties.
+    """Sales per active seller, before ranking (see ``seller_ranking``).
 
-    By default an item joins every valid version of its product, active or
-    closed, so a sale counts once per valid product version; with
-    ``current_only`` it joins only the valid active version and counts once.
-    Items must be valid, orders not canceled, and the seller version active
-    (seller validity is not checked).
+    Lines are first summed per (product, seller); each sum is multiplied by
+    the number of matching product versions, then summed per seller, so the
+    hot seller meets the product versions and the seller table as a handful
+    of partial sums.
     """
     per_pair = (
         sold_lines(items, orders)
@@ -111,9 +110,28 @@ def seller_ranking(
         .select("seller_id", _sales("p", "f").alias("total_sales"))
     )
     active = sellers.where(F.col("is_active")).select("seller_id")
-    # Sellers grow with the business, so the ranking is computed per bucket of
-    # sales in parallel rather than in one ordered task.
-    ranked = ordered_positions(per_seller.join(active, "seller_id"), "total_sales")
+    return per_seller.join(active, "seller_id")
+
+
+def seller_ranking(
+    items: DataFrame,
+    products: DataFrame,
+    orders: DataFrame,
+    sellers: DataFrame,
+    current_only: bool = False,
+) -> DataFrame:
+    """Sales per active seller, ranked highest first with gaps after ties.
+
+    By default an item joins every valid version of its product, active or
+    closed, so a sale counts once per valid product version; with
+    ``current_only`` it joins only the valid active version and counts once.
+    Items must be valid, orders not canceled, and the seller version active
+    (seller validity is not checked). Sellers grow with the business, so the
+    ranking is computed per bucket of sales in parallel rather than in one
+    ordered task.
+    """
+    per_seller = seller_sales(items, products, orders, sellers, current_only)
+    ranked = ordered_positions(per_seller, "total_sales")
     return ranked.select("seller_id", "total_sales", F.col("rank").alias("sales_rank"))
 
 

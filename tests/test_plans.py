@@ -4,7 +4,7 @@ and no job runs Python per row or pairs every row with every other."""
 import pytest
 
 from marketlake import jobs
-from marketlake.plans import analytics, approx, reports
+from marketlake.plans import analytics, approx, marts, reports
 from marketlake.plans.catalog import MART_NAMES, Warehouse
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -50,7 +50,9 @@ def test_watermark_scan_reads_only_needed_columns(spark, tiny_dir):
 
 
 def test_hot_seller_is_aggregated_before_joins(spark, tiny_dir):
-    df = Warehouse(spark, tiny_dir).mart("seller_ranking")
+    wh = Warehouse(spark, tiny_dir)
+    df = marts.seller_sales(wh.silver("order_items"), wh.silver("products"), wh.silver("orders"), wh.silver("sellers"))
     text = df._jdf.queryExecution().optimizedPlan().toString()
-    # The lines are summed per (product, seller) before the product versions join.
-    assert text.index("Aggregate [product_id") > 0
+    # Lines are summed per (product, seller) below the join with product versions.
+    join_at = text.index("Join Inner, (product_id")
+    assert text.index("Aggregate [product_id", join_at) > join_at
