@@ -62,10 +62,15 @@ def zip_centroids(wh: Warehouse) -> DataFrame:
 
 
 def _located(df: DataFrame, id_col: str, zip_col: str, centroids: DataFrame, prefix: str) -> DataFrame:
-    """Active versions of a party with their zip centroid (NULL when unknown)."""
+    """Active versions of a party with their zip centroid (NULL when unknown).
+
+    Centroids are one row per zip prefix, and the set of prefixes is fixed by
+    the postal system, not by the business volume, so they are broadcast; the
+    skew of parties over prefixes then never reaches a shuffle.
+    """
     active = df.where(F.col("is_active")).select(id_col, zip_col)
     return active.join(
-        centroids.select(
+        F.broadcast(centroids).select(
             F.col("zip_code_prefix").alias(zip_col),
             F.col("lat").alias(f"{prefix}_lat"),
             F.col("lng").alias(f"{prefix}_lng"),
