@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from marketlake import specs
 from marketlake.plans.catalog import MART_NAMES, Warehouse
@@ -22,11 +22,6 @@ from marketlake.sources import audit as audit_io
 from marketlake.sources.landing import land, read_bronze
 from marketlake.sources.tables import read_version, write_version
 
-COUNT_SCHEMA = StructType(
-    [StructField("table_name", StringType(), False), StructField("row_count", LongType(), True)]
-)
-
-
 def _partitioning(spec: specs.TableSpec) -> tuple[str, ...]:
     return ("is_active",) if spec.strategy == specs.SCD2 else ()
 

@@ -61,12 +61,3 @@ def validate_manifest(manifest: DataFrame) -> DataFrame:
         reason.isNull().alias("accepted"),
         reason.alias("reason"),
     )
-
-
-def accepted_loads(manifest: DataFrame) -> list[dict]:
-    """The accepted manifest rows as plain records (the manifest is a short control file)."""
-    checked = validate_manifest(manifest).where("accepted")
-    joined = checked.join(
-        manifest.select("tablename", "loadtype", "watermark", "targetpath"), "tablename"
-    ).dropDuplicates(["tablename"])
-    return [row.asDict() for row in joined.orderBy("tablename").collect()]
