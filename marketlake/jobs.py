@@ -181,6 +181,7 @@ def money_cast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _split_at(wh: Warehouse, name: str, batch_at) -> tuple[DataFrame, DataFrame]:
+    """Landed rows before one batch (to build the stored table from) and that batch."""
     landed = wh.landed(name)
     at = F.lit(batch_at).cast("timestamp")
     return landed.where(F.col("landed_at") < at), landed.where(F.col("landed_at") == at)
@@ -190,7 +191,7 @@ def change_detect(spark: SparkSession, root: str) -> DataFrame:
     """One order batch labelled new, changed or unchanged against the stored orders."""
     wh = Warehouse(spark, root)
     before, batch = _split_at(wh, "orders", SAMPLE_BATCH)
-    stored = build_silver(specs.ORDERS, before)
+    stored = wh.materialize("silver_orders", build_silver(specs.ORDERS, before))
     labelled = classify_changes(stored, batch, specs.ORDERS.keys, specs.ORDERS.tracked)
     return labelled.select("order_id", "updated_at", "change")
 
@@ -199,7 +200,7 @@ def scd1_merge(spark: SparkSession, root: str) -> DataFrame:
     """One order-line batch upserted (type 1) into the lines stored before it."""
     wh = Warehouse(spark, root)
     before, batch = _split_at(wh, "order_items", SAMPLE_BATCH)
-    stored = build_silver(specs.ORDER_ITEMS, before)
+    stored = wh.materialize("silver_order_items", build_silver(specs.ORDER_ITEMS, before))
     prepared = prepare_batches(specs.ORDER_ITEMS, batch)
     return merge.scd1_merge(stored, prepared, specs.ORDER_ITEMS.keys, specs.ORDER_ITEMS.tracked)
 
@@ -208,7 +209,7 @@ def scd2_merge(spark: SparkSession, root: str) -> DataFrame:
     """One product batch merged (type 2) into the product history stored before it."""
     wh = Warehouse(spark, root)
     before, batch = _split_at(wh, "products", SAMPLE_BATCH)
-    stored = build_silver(specs.PRODUCTS, before)
+    stored = wh.materialize("silver_products", build_silver(specs.PRODUCTS, before), ("is_active",))
     prepared = prepare_batches(specs.PRODUCTS, batch).drop("landed_at")
     return merge.scd2_merge(stored, prepared, specs.PRODUCTS.keys, specs.PRODUCTS.tracked, SAMPLE_BATCH)
 

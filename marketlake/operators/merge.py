@@ -116,6 +116,21 @@ def _split(batches: DataFrame, keys: Sequence[str], distinct: bool) -> tuple[Dat
     return keyed, loose
 
 
+def _touched(stored: DataFrame, keyed_batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split stored keyed rows into those whose key the batch touches and the rest.
+
+    Only touched keys need the ordered merge; the rest pass through unchanged
+    and unshuffled when the batch's distinct keys are small enough for
+    adaptive execution to broadcast them. Otherwise the join shuffles the
+    stored rows once by key, and the merge window reuses that partitioning.
+    """
+    hits = keyed_batch.select(*keys).distinct().withColumn("__hit", F.lit(True))
+    marked = stored.join(hits, list(keys), "left")
+    touched = marked.where(F.col("__hit").isNotNull()).drop("__hit")
+    rest = marked.where(F.col("__hit").isNull()).drop("__hit")
+    return touched, rest
+
+
 def apply_scd1(
     target: DataFrame | None,
     batches: DataFrame,
@@ -137,9 +152,11 @@ def apply_scd1(
     present = keys_present(keys)
     keyed, loose = _split(batches, keys, distinct)
     rows = _ordered(keyed, batch_col, seed=False)
+    untouched = None
     if target is not None:
+        touched, untouched = _touched(target.where(present).select(*columns), keyed, keys)
         stored = _ordered(
-            target.where(present).withColumn(batch_col, F.lit(None).cast(TimestampType())),
+            touched.withColumn(batch_col, F.lit(None).cast(TimestampType())),
             batch_col,
             seed=True,
         )
@@ -161,6 +178,7 @@ def apply_scd1(
     inserted = loose.select(*columns)
     out = current.unionByName(inserted)
     if target is not None:
+        out = out.unionByName(untouched.select(*columns))
         out = out.unionByName(target.where(~present).select(*columns))
     return out
 
@@ -191,7 +209,8 @@ def apply_scd2(
     opens a new version when a tracked column differs; otherwise nothing
     changes. A row with no active match, or with a NULL key part, opens a
     version (``start_date`` = stamp, ``end_date`` NULL, active). Closed
-    versions are never touched and never shuffled. Batch rows not later than
+    versions, and active versions of keys the batches do not touch, are never
+    shuffled for the merge. Batch rows not later than
     the key's active version are already applied and are ignored, which makes
     replays idempotent. A non-NULL key repeating within one batch raises.
     """
@@ -205,8 +224,8 @@ def apply_scd2(
     )
     kept = None
     if target is not None:
-        open_keyed = target.where(F.col("is_active") & present)
-        kept = target.where(~(F.col("is_active") & present)).select(*columns)
+        open_keyed, untouched = _touched(target.where(F.col("is_active") & present).select(*columns), keyed_rows, keys)
+        kept = target.where(~(F.col("is_active") & present)).select(*columns).unionByName(untouched)
         seed = _ordered(
             open_keyed.drop("end_date", "is_active").withColumn(
                 batch_col, F.lit(None).cast(TimestampType())
