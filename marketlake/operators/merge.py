@@ -98,21 +98,41 @@ def _ordered(df: DataFrame, batch_col: str, seed: bool) -> DataFrame:
     )
 
 
-def _split(batches: DataFrame, keys: Sequence[str], distinct: bool) -> tuple[DataFrame, DataFrame]:
+RAISE = "raise"
+LATEST = "latest"
+
+
+def _split(
+    batches: DataFrame,
+    keys: Sequence[str],
+    distinct: bool,
+    on_duplicate: str = RAISE,
+    batch_col: str = "landed_at",
+) -> tuple[DataFrame, DataFrame]:
     """Rows with a complete key, and rows with a NULL key part (which never match).
 
-    With ``distinct``, rows equal in every column are dropped first. Exact
-    repeats share their key, so keyed rows are spread by key before the
-    repeat removal: it needs no shuffle of its own, and the merge window over
-    the same key reuses the partitioning. NULL-key rows are deduplicated
-    apart, so they never pile up in one task.
+    With ``distinct``, rows equal in every column are dropped first. With
+    ``on_duplicate="latest"`` a key repeated within one batch keeps only its
+    row with the newest ``updated_at`` (ties broken by every other column, so
+    the choice is deterministic); by default the merge raises instead. Keyed
+    rows are spread by key before either step: neither needs a shuffle of its
+    own, and the merge window over the same key reuses the partitioning.
+    NULL-key rows are deduplicated apart, so they never pile up in one task.
     """
+    if on_duplicate not in (RAISE, LATEST):
+        raise ValueError(f"on_duplicate must be {RAISE!r} or {LATEST!r}")
     present = keys_present(keys)
     keyed = batches.where(present)
     loose = batches.where(~present)
+    if distinct or on_duplicate == LATEST:
+        keyed = keyed.repartition(*keys)
     if distinct:
-        keyed = keyed.repartition(*keys).distinct()
+        keyed = keyed.distinct()
         loose = loose.distinct()
+    if on_duplicate == LATEST:
+        others = [F.col(c).asc_nulls_first() for c in batches.columns if c not in keys and c not in (batch_col, "updated_at")]
+        newest = Window.partitionBy(*keys, batch_col).orderBy(F.col("updated_at").desc_nulls_last(), *others)
+        keyed = keyed.withColumn("__pick", F.row_number().over(newest)).where(F.col("__pick") == 1).drop("__pick")
     return keyed, loose
 
 
@@ -138,6 +158,7 @@ def apply_scd1(
     tracked: Sequence[str],
     batch_col: str = "landed_at",
     distinct: bool = False,
+    on_duplicate: str = RAISE,
 ) -> DataFrame:
     """Type 1 upsert of any number of batches into ``target``, in batch order.
 
@@ -146,11 +167,11 @@ def apply_scd1(
     overwrites every non-key column; an unchanged row keeps the stored row with
     its old ``updated_at`` and ``is_valid``; unmatched and NULL-key rows are
     inserted; stored keys absent from the batches stay. A non-NULL key that
-    repeats within one batch raises.
+    repeats within one batch raises, unless ``on_duplicate="latest"``.
     """
     columns = [c for c in batches.columns if c != batch_col]
     present = keys_present(keys)
-    keyed, loose = _split(batches, keys, distinct)
+    keyed, loose = _split(batches, keys, distinct, on_duplicate, batch_col)
     rows = _ordered(keyed, batch_col, seed=False)
     untouched = None
     if target is not None:
@@ -201,6 +222,7 @@ def apply_scd2(
     tracked: Sequence[str],
     batch_col: str = "landed_at",
     distinct: bool = False,
+    on_duplicate: str = RAISE,
 ) -> DataFrame:
     """Type 2 merge of any number of batches into a history table, in batch order.
 
@@ -218,7 +240,7 @@ def apply_scd2(
     columns = silver + ["start_date", "end_date", "is_active"]
     present = keys_present(keys)
 
-    keyed_rows, loose = _split(batches, keys, distinct)
+    keyed_rows, loose = _split(batches, keys, distinct, on_duplicate, batch_col)
     rows = _ordered(keyed_rows, batch_col, seed=False).withColumn(
         "start_date", F.col(batch_col).cast(TimestampType())
     )

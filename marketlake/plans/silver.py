@@ -37,24 +37,32 @@ def refresh_silver(
     target: DataFrame | None,
     landed: DataFrame,
     batch_col: str = BATCH_COLUMN,
+    on_duplicate: str = "raise",
 ) -> DataFrame:
     """The silver table after merging landed rows into ``target`` (None: empty).
 
     Incremental tables take rows with a ``batch_col`` stamp (one or many
     batches); snapshot tables take the latest full extract and ignore the
-    target.
+    target. A merge key repeated within one batch raises, or with
+    ``on_duplicate="latest"`` keeps its newest row.
     """
     if spec.strategy == SNAPSHOT:
         df = landed.select(*spec.columns)
         return full_refresh(df, spec.required)
     batches = prepare_batches(spec, landed, batch_col, distinct=False)
     if spec.strategy == SCD1:
-        return apply_scd1(target, batches, spec.keys, spec.tracked, batch_col, distinct=spec.distinct)
+        return apply_scd1(
+            target, batches, spec.keys, spec.tracked, batch_col, distinct=spec.distinct, on_duplicate=on_duplicate
+        )
     if spec.strategy == SCD2:
-        return apply_scd2(target, batches, spec.keys, spec.tracked, batch_col, distinct=spec.distinct)
+        return apply_scd2(
+            target, batches, spec.keys, spec.tracked, batch_col, distinct=spec.distinct, on_duplicate=on_duplicate
+        )
     raise ValueError(f"unknown strategy {spec.strategy!r}")
 
 
-def build_silver(spec: TableSpec, landed: DataFrame, batch_col: str = BATCH_COLUMN) -> DataFrame:
+def build_silver(
+    spec: TableSpec, landed: DataFrame, batch_col: str = BATCH_COLUMN, on_duplicate: str = "raise"
+) -> DataFrame:
     """A silver table rebuilt from scratch from every landed batch."""
-    return refresh_silver(spec, None, landed, batch_col)
+    return refresh_silver(spec, None, landed, batch_col, on_duplicate)

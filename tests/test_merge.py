@@ -250,3 +250,20 @@ def test_merge_result_does_not_depend_on_partitioning(spark):
         assert rows(apply_scd2(None, flat.repartition(n), ["k"], ["v"]), cols) == base
     base1 = rows(apply_scd1(None, flat, ["k"], ["v"]), cols[:4])
     assert rows(apply_scd1(None, flat.repartition(5, F.col("v")), ["k"], ["v"]), cols[:4]) == base1
+
+
+def test_repeated_key_can_keep_the_newest_row(spark):
+    batch = batch_df(spark, [("a", "x", T0, T1), ("a", "y", T1, T1), ("b", "z", T0, T1), ("b", "z", T0, T1)])
+    got = rows(apply_scd1(None, batch, ["k"], ["v"], on_duplicate="latest"), ["k", "v", "updated_at"])
+    assert got == [("a", "y", T1), ("b", "z", T0)]
+    hist = apply_scd2(None, batch, ["k"], ["v"], on_duplicate="latest", distinct=True)
+    assert rows(hist, ["k", "v", "is_active"]) == [("a", "y", True), ("b", "z", True)]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_history_has_one_active_version_and_tiles_time(spark, seed):
+    from marketlake.operators.history import history_violations
+
+    batches = random_batches(seed + 40, n_batches=7)
+    hist = apply_scd2(None, batch_df(spark, _flat(batches)), ["k"], ["v"])
+    assert history_violations(hist, ["k"]).count() == 0

@@ -59,3 +59,19 @@ def test_manifest_validation_on_odd_manifest(spark, odd_dir):
         assert (r.reason is None) == bool(r.accepted)
         if r.accepted:
             assert r.active and r.load_kind in ("incremental", "full")
+
+
+def test_odd_tables_build_when_repeats_keep_the_newest_row(spark, odd_dir):
+    from marketlake import specs
+    from marketlake.operators.history import history_violations
+    from marketlake.plans.catalog import Warehouse
+    from marketlake.plans.silver import build_silver
+
+    wh = Warehouse(spark, odd_dir)
+    for spec in (specs.ORDERS, specs.CUSTOMERS, specs.PRODUCTS):
+        df = build_silver(spec, wh.landed(spec.name), on_duplicate="latest")
+        keyed = df.where(df[spec.keys[0]].isNotNull())
+        if spec.strategy == specs.SCD1:
+            assert keyed.count() == keyed.select(*spec.keys).distinct().count()
+        else:
+            assert history_violations(df, spec.keys).count() == 0
