@@ -119,7 +119,7 @@ def _fit_saved(train: DataFrame, path: str) -> PipelineModel:
     drops the training summary, which keeps a reference to the session and
     must not travel with the scoring tasks.
     """
-    risk_pipeline().fit(train).write().overwrite().save(path)
+    risk_pipeline().fit(train).write().save(path)
     return PipelineModel.load(path)
 
 

@@ -5,6 +5,11 @@ round trip through JSON is lossless; JSON escaping keeps text (accents,
 emoji, newlines, carriage returns, edge spaces) byte for byte. Bronze reads
 always use the declared schema and fail on a malformed record instead of
 turning it into NULLs.
+
+A landing folder holds committed extracts (``sources.tables`` versions):
+landing a new extract commits a new folder, and readers see only the newest,
+so the previous extract is replaced for every reader without anything being
+deleted. Archiving only ever adds batch partitions.
 """
 
 from __future__ import annotations
@@ -13,22 +18,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from marketlake.sources.tables import latest_version, write_version
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 BATCH_ID_FORMAT = "yyyyMMddHHmmss"
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as JSON lines; overwrite replaces the folder's content."""
-    (
-        df.write.mode(mode)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("ignoreNullFields", "false")
-        .json(path)
-    )
+JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": "false"}
 
 
 def land(df: DataFrame, path: str, stamp_column: str | None = "updated_at") -> dict:
-    """Replace a table's landing folder with an extract; return what was written.
+    """Make an extract the current content of a landing folder; return what was written.
 
     The row count and the largest stamp are observed while the rows are
     written, not by a second read of the source.
@@ -37,7 +37,7 @@ def land(df: DataFrame, path: str, stamp_column: str | None = "updated_at") -> d
     if stamp_column and stamp_column in df.columns:
         metrics.append(F.max(F.col(stamp_column)).alias("high_watermark"))
     obs = Observation("landed")
-    write_json_lines(df.observe(obs, *metrics), path)
+    write_version(df.observe(obs, *metrics), path, fmt="json", options=JSON_OPTIONS)
     got = obs.get
     return {"record_count": int(got["record_count"]), "high_watermark": got.get("high_watermark")}
 
@@ -45,39 +45,56 @@ def land(df: DataFrame, path: str, stamp_column: str | None = "updated_at") -> d
 def read_bronze(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A landing folder's ``*.json`` files as a typed table, untransformed.
 
-    Missing fields read as NULL and extra fields are ignored; a malformed line
-    or a value of the wrong type fails the read. Other files are skipped.
+    Reads the newest committed extract of the folder (or the folder itself
+    when it holds plain files). Missing fields read as NULL and extra fields
+    are ignored; a malformed line or a value of the wrong type fails the
+    read. Other files are skipped.
     """
+    found = latest_version(spark, path)
     return (
         spark.read.schema(schema)
         .option("mode", "FAILFAST")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("pathGlobFilter", "*.json")
-        .json(path)
+        .json(found[1] if found else path)
     )
 
 
+def archived_batch_ids(spark: SparkSession, archive: str) -> list[str]:
+    """Batch ids already present in an archive (one folder listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{archive.rstrip('/')}/archive_date=*/batch_id=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    return sorted({str(st.getPath().getName()).split("=", 1)[1] for st in found})
+
+
 def archive_batches(landed: DataFrame, archive: str, stamp_column: str = "landed_at") -> None:
     """Copy landed batches into the archive, one partition per day and batch.
 
     ``archive_date`` is the UTC date of the batch stamp and ``batch_id`` the
-    stamp as ``yyyyMMddHHmmss``, so two batches on one day stay apart.
-    Re-archiving a batch replaces its partition (dynamic partition overwrite)
-    instead of doubling it; an empty input adds nothing.
+    stamp as ``yyyyMMddHHmmss``, so two batches on one day stay apart. A
+    landed batch never changes, so a batch already in the archive is skipped
+    rather than written twice; an empty input adds nothing. Nothing is ever
+    overwritten.
     """
+    spark = landed.sparkSession
     stamp = F.col(stamp_column).cast(TimestampType())
     out = landed.withColumn("archive_date", F.to_date(stamp)).withColumn(
         "batch_id", F.date_format(stamp, BATCH_ID_FORMAT)
     ).drop(stamp_column)
+    done = archived_batch_ids(spark, archive)
+    if done:
+        # One row per archived batch: bounded by the run schedule.
+        known = spark.createDataFrame([(b,) for b in done], "batch_id string")
+        out = out.join(F.broadcast(known), "batch_id", "left_anti")
     # Rebalance by partition value: adaptive execution then writes about one
     # file per batch, splitting a large batch and packing small ones, instead
     # of one file per batch from every input task.
     out = out.hint("rebalance", "archive_date", "batch_id")
     (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("ignoreNullFields", "false")
+        out.write.mode("append")
+        .options(**JSON_OPTIONS)
         .partitionBy("archive_date", "batch_id")
         .json(archive)
     )

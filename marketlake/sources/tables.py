@@ -63,11 +63,14 @@ def write_version(
     root: str,
     partition_by: Sequence[str] = (),
     tag: str | None = None,
+    fmt: str = "parquet",
+    options: dict | None = None,
 ) -> str:
     """Write ``df`` as a new version of the table at ``root`` and commit it.
 
     ``tag`` is stored with the commit (for example the id of the stream
-    micro-batch that produced the version).
+    micro-batch that produced the version). Nothing existing is removed:
+    older versions stay until a retention job outside this library drops them.
     """
     spark = df.sparkSession
     version = time.time_ns()
@@ -75,10 +78,10 @@ def write_version(
     if previous is not None and previous[0] >= version:
         version = previous[0] + 1
     path = f"{root.rstrip('/')}/v={version}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.format(fmt).save(path)
     commit = spark.createDataFrame([(version, path, None, _now(), tag)], COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(_commits_path(root))
     return path

@@ -11,6 +11,7 @@ from marketlake.plans.ingest import audit_path, events_path, ingest, landing_pat
 from marketlake.sources.audit import AUDIT_SCHEMA, latest_watermarks, read_audit, read_events
 from marketlake.sources.landing import archive_batches, land, read_archive, read_bronze
 from marketlake.sources.manifest import MANIFEST_SCHEMA, validate_manifest
+from marketlake.sources.tables import latest_version
 
 SCHEMA = StructType(
     [
@@ -57,7 +58,8 @@ def test_bronze_read_fails_on_malformed_record(spark):
     for line in ('{"id": "b", "n": "not a number"}', '{"id": "c", "n": 1'):
         path = fresh() + "/landing"
         land(spark.createDataFrame([("a", 1, "x", None)], SCHEMA), path)
-        with open(path + "/extra.json", "w") as fh:
+        _, current = latest_version(spark, path)
+        with open(current.removeprefix("file:") + "/extra.json", "w") as fh:
             fh.write(line + "\n")
         with pytest.raises(Exception):
             read_bronze(spark, path, SCHEMA).collect()
@@ -66,7 +68,8 @@ def test_bronze_read_fails_on_malformed_record(spark):
 def test_bronze_ignores_other_files_and_reads_empty_folder(spark):
     path = fresh() + "/landing"
     land(spark.createDataFrame([("a", 1, "x", None)], SCHEMA), path)
-    with open(path + "/notes.txt", "w") as fh:
+    _, current = latest_version(spark, path)
+    with open(current.removeprefix("file:") + "/notes.txt", "w") as fh:
         fh.write("not json\n")
     assert read_bronze(spark, path, SCHEMA).count() == 1
     empty = fresh() + "/empty"
