@@ -562,3 +562,13 @@ def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def table_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Newest batch, stamp and successful load per incremental table, and its lag."""
     return reports.table_freshness(Warehouse(spark, root))
+
+
+def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, cancellations, lateness and review score of every active seller."""
+    return analytics.seller_scorecard(Warehouse(spark, root))
+
+
+def review_text_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Titles, messages, blank and long messages of valid reviews per score."""
+    return analytics.review_text_profile(Warehouse(spark, root))

@@ -457,3 +457,80 @@ def zip_region_components(wh: Warehouse, radius_km: float = REGION_LINK_KM) -> D
     return comps.join(sizes, "component").select(
         F.col("id").alias("zip_code_prefix"), F.col("component").alias("region"), "region_size"
     )
+
+
+def seller_scorecard(wh: Warehouse) -> DataFrame:
+    """One row per active seller: sales, orders, cancellations, lateness, review score.
+
+    A seller is linked to the valid orders of its valid lines. Sales count
+    lines of orders not canceled; the canceled share is over linked orders;
+    the late share is over linked delivered orders (NULL when none); the mean
+    review score is over valid reviews scored 1 to 5 of linked orders. Lines
+    are reduced to one row per (seller, order) first, so a hot seller's lines
+    are summed before any join.
+    """
+    per_link = (
+        wh.silver("order_items")
+        .where(F.col("is_valid") & F.col("seller_id").isNotNull())
+        .groupBy("seller_id", "order_id")
+        .agg(F.sum("price").alias("p"), F.sum("freight_value").alias("f"))
+    )
+    orders = wh.silver("orders").where(F.col("is_valid")).select(
+        "order_id",
+        F.coalesce(F.col("order_status") != F.lit("canceled"), F.lit(False)).alias("sold"),
+        (F.col("order_status") == F.lit("canceled")).alias("canceled"),
+        (F.col("order_status") == F.lit("delivered")).alias("delivered"),
+        is_late().alias("late"),
+    )
+    reviews = (
+        wh.silver("reviews")
+        .where(F.col("is_valid") & F.col("review_score").between(1, 5))
+        .groupBy("order_id")
+        .agg(F.sum("review_score").alias("score_sum"), F.count(F.lit(1)).alias("score_n"))
+    )
+    linked = per_link.join(orders, "order_id").join(reviews, "order_id", "left")
+    delivered = F.coalesce(F.col("delivered"), F.lit(False))
+    per_seller = linked.groupBy("seller_id").agg(
+        (F.sum(F.when(F.col("sold"), F.col("p"))) + F.sum(F.when(F.col("sold"), F.col("f")))).cast(TOTAL).alias("total_sales"),
+        F.count(F.lit(1)).cast(LongType()).alias("order_count"),
+        F.count_if(F.coalesce(F.col("canceled"), F.lit(False))).cast(LongType()).alias("canceled_count"),
+        F.count_if(delivered).cast(LongType()).alias("delivered_count"),
+        F.count_if(delivered & F.col("late")).cast(LongType()).alias("late_count"),
+        (F.sum("score_sum") / F.sum("score_n")).cast(DoubleType()).alias("avg_review_score"),
+    )
+    active = wh.silver("sellers").where(F.col("is_active") & F.col("seller_id").isNotNull()).select(
+        "seller_id", "seller_state"
+    )
+    return per_seller.join(active, "seller_id").select(
+        "seller_id",
+        "seller_state",
+        "total_sales",
+        "order_count",
+        pct(F.col("canceled_count"), F.col("order_count")).alias("canceled_pct"),
+        "delivered_count",
+        F.when(F.col("delivered_count") > 0, pct(F.col("late_count"), F.col("delivered_count"))).alias("late_pct"),
+        "avg_review_score",
+    )
+
+
+# A review message longer than this many characters counts as long.
+LONG_MESSAGE_CHARS = 1000
+
+
+def review_text_profile(wh: Warehouse, long_chars: int = LONG_MESSAGE_CHARS) -> DataFrame:
+    """Per review score: how many valid reviews carry a title or a message, how many
+    messages are blank (only whitespace) or long, and the mean message length."""
+    reviews = wh.silver("reviews").where(F.col("is_valid"))
+    msg = F.col("review_comment_message")
+    title = F.col("review_comment_title")
+    blank_msg = F.regexp_replace(msg, r"\s", "") == F.lit("")
+    has_msg = msg.isNotNull() & ~blank_msg
+    has_title = title.isNotNull() & ~(F.regexp_replace(title, r"\s", "") == F.lit(""))
+    return reviews.groupBy("review_score").agg(
+        F.count(F.lit(1)).cast(LongType()).alias("review_count"),
+        F.count_if(has_title).cast(LongType()).alias("with_title"),
+        F.count_if(has_msg).cast(LongType()).alias("with_message"),
+        F.count_if(msg.isNotNull() & blank_msg).cast(LongType()).alias("blank_message"),
+        F.count_if(has_msg & (F.length(msg) > long_chars)).cast(LongType()).alias("long_message"),
+        F.avg(F.when(has_msg, F.length(msg))).alias("avg_message_chars"),
+    )
