@@ -182,3 +182,57 @@ def replay_history(spark: SparkSession, spec: specs.TableSpec, landed: DataFrame
         history = read_version(spark, work, spec.silver_schema())
     return history
 
+
+
+def _empty(spark: SparkSession, spec: specs.TableSpec) -> DataFrame:
+    return spark.createDataFrame([], spec.silver_schema())
+
+
+def daily_refresh(
+    spark: SparkSession,
+    manifest: DataFrame,
+    source,
+    lake: str,
+    now: datetime,
+    prior_audit: DataFrame | None = None,
+) -> dict:
+    """The scheduled daily run: extract, land, bronze, silver, audit, gold.
+
+    ``source(tablename)`` returns a source table (a JDBC read in production).
+    The extract run lands each accepted table without auditing it; each
+    table that loaded is then read back as typed bronze, stamped with the
+    run time and merged into its silver table, and only after that write is
+    its audit row appended. A table whose extract or merge failed is audited
+    as failed and keeps its previous silver version, and the marts are
+    rebuilt from whatever silver versions are current. Returns the written
+    tables by name plus ``failed`` (table names) and ``errors``.
+    """
+    from marketlake.plans.ingest import ingest, landing_path
+
+    result = ingest(spark, manifest, source, lake, now, prior_audit=prior_audit, write_audit=False)
+    audit_rows = {r["tablename"]: r for r in result.audit.collect()}
+    wh = Warehouse(spark, lake, out=f"{lake}/tables")
+    errors = dict(result.errors)
+    written: dict[str, DataFrame] = {}
+    for spec in specs.ALL_SPECS:
+        row = audit_rows.get(spec.source)
+        current = wh.read(spec.silver_name, spec.silver_schema())
+        if row is None or row["status"] != audit_io.SUCCESS:
+            wh.use_silver(spec.name, current if current is not None else _empty(spark, spec))
+            continue
+        try:
+            bronze = read_bronze(spark, landing_path(lake, spec.source), spec.schema).withColumn(
+                "landed_at", F.lit(now).cast(TimestampType())
+            )
+            written[spec.silver_name] = write_silver(wh, spec, refresh_silver(spec, current, bronze))
+            audit_io.append_audit(spark.createDataFrame([tuple(row)], audit_io.AUDIT_SCHEMA), f"{lake}/audit")
+        except Exception as err:
+            errors[spec.source] = f"{type(err).__name__}: {err}"
+            wh.use_silver(spec.name, current if current is not None else _empty(spark, spec))
+            failed = (row["tablename"], row["load_type"], None, now, audit_io.FAILED, None)
+            audit_io.append_audit(spark.createDataFrame([failed], audit_io.AUDIT_SCHEMA), f"{lake}/audit")
+    for name, err in result.errors.items():
+        row = audit_rows[name]
+        audit_io.append_audit(spark.createDataFrame([tuple(row)], audit_io.AUDIT_SCHEMA), f"{lake}/audit")
+    written.update(gold_stage(wh))
+    return {"tables": written, "failed": sorted(errors), "errors": errors}
