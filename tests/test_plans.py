@@ -56,3 +56,11 @@ def test_hot_seller_is_aggregated_before_joins(spark, tiny_dir):
     # Lines are summed per (product, seller) below the join with product versions.
     join_at = text.index("Join Inner, (product_id")
     assert text.index("Aggregate [product_id", join_at) > join_at
+
+
+@pytest.mark.parametrize("name,key", [("orders", "order_id"), ("sellers", "seller_id"), ("products", "product_id")])
+def test_silver_build_shuffles_keyed_rows_once(spark, tiny_dir, name, key):
+    text = plan_text(Warehouse(spark, tiny_dir).silver(name))
+    keyed = [line for line in text.splitlines() if "Exchange hashpartitioning(" + key in line]
+    # One exchange by the merge key serves repeat removal, the change window and the version window.
+    assert len(keyed) == 1, keyed
