@@ -23,6 +23,20 @@ def _cell_size_deg(radius_km: float) -> float:
     return math.degrees(radius_km / EARTH_RADIUS_KM) * 1.05
 
 
+def _column(lng, lng_step, shift=None):
+    """Longitude cell of a point, counted eastward from 180 degrees west and
+    wrapping around the antimeridian (the last cell neighbours the first).
+
+    The band is cut into a whole number of equal cells at least ``lng_step``
+    wide, so no narrow remainder cell can separate two close points.
+    """
+    cells = F.greatest(F.lit(1), F.floor(F.lit(360.0) / lng_step).cast("long"))
+    col = F.floor((lng + F.lit(180.0)) * cells / F.lit(360.0)).cast("long")
+    if shift is not None:
+        col = col + shift
+    return F.pmod(col, cells)
+
+
 def near_pairs(points: DataFrame, id_col: str, lat: str, lng: str, radius_km: float) -> DataFrame:
     """Pairs (a, b) of distinct points with distance < ``radius_km``.
 
@@ -44,7 +58,7 @@ def near_pairs(points: DataFrame, id_col: str, lat: str, lng: str, radius_km: fl
         F.col(lat).alias("lat"),
         F.col(lng).alias("lng"),
         band.alias("band"),
-        F.floor(F.col(lng) / lng_step).cast("long").alias("col"),
+        _column(F.col(lng), lng_step).alias("col"),
         lng_step.alias("lng_step"),
     )
     # Each point is probed from its own band and the two neighbours; within a
@@ -59,7 +73,7 @@ def near_pairs(points: DataFrame, id_col: str, lat: str, lng: str, radius_km: fl
     )
     probes = probes.withColumn("probe_step", F.lit(step) / F.cos(F.radians(probe_edge))).withColumn(
         "dc", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))
-    ).withColumn("col", F.floor(F.col("lng") / F.col("probe_step")).cast("long") + F.col("dc"))
+    ).withColumn("col", _column(F.col("lng"), F.col("probe_step"), F.col("dc")))
     a = probes.select(F.col("id").alias("a"), F.col("lat").alias("a_lat"), F.col("lng").alias("a_lng"), "band", "col")
     b = cells.select(F.col("id").alias("b"), F.col("lat").alias("b_lat"), F.col("lng").alias("b_lng"), "band", "col")
     joined = a.join(b, ["band", "col"]).where(F.col("a") != F.col("b"))

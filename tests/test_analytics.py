@@ -33,7 +33,8 @@ def points():
     for i in range(300):
         # Clusters near a few made-up centres, plus a few near the poles and the date line.
         cx, cy = rnd.choice([(-23.5, -46.6), (-22.9, -43.2), (-3.1, -60.0), (60.0, 179.9), (85.0, 10.0)])
-        pts.append((i, cx + rnd.uniform(-0.6, 0.6), cy + rnd.uniform(-0.6, 0.6)))
+        lng = cy + rnd.uniform(-0.6, 0.6)
+        pts.append((i, cx + rnd.uniform(-0.6, 0.6), lng - 360.0 if lng > 180.0 else lng))
     return pts
 
 
@@ -44,8 +45,9 @@ def test_near_pairs_equal_brute_force(spark, points):
         (a[0], b[0])
         for a in points
         for b in points
-        if a[0] != b[0] and haversine(a[1:], b[1:]) < 25.0 and abs(a[2] - b[2]) < 180
+        if a[0] != b[0] and haversine(a[1:], b[1:]) < 25.0
     }
+    assert any(abs(points[a][2] - points[b][2]) > 180 for a, b in want)  # pairs across the antimeridian
     assert want <= got
     assert all(haversine(points[a][1:], points[b][1:]) < 25.0 for a, b in got)
 
