@@ -1,10 +1,10 @@
 """Connected components of an edge list by iterative minimum-label propagation.
 
-Every node starts labelled with its own id. Each round, a node takes the
+Every node starts labelled with its own id. Each step, a node takes the
 smallest label among itself and its neighbours, then jumps to the label of
-its label (pointer jumping, which roughly halves the rounds on long chains).
-Rounds repeat until no label changes; the label is then the smallest id of
-the component. Each round's labels are written as a table in the shared
+its label (pointer jumping, which roughly halves the steps on long chains).
+Rounds of a few steps repeat until no label changes; the label is then the
+smallest id of the component. Each round's labels are written as a table in the shared
 checkpoint folder and read back, so the plan never grows with the rounds and
 a lost executor only repeats the current round.
 """
@@ -17,8 +17,27 @@ from pyspark.sql import functions as F
 from marketlake.session import scratch_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(id, component) for every node; ``edges`` has columns a and b (either direction)."""
+def _step(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """One propagation (smallest label among a node and its neighbours) and one jump."""
+    offered = edges.join(labels.withColumnRenamed("id", "b"), "b").select(F.col("a").alias("id"), "label")
+    step = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
+    return (
+        step.alias("s")
+        .join(step.alias("p"), F.col("s.label") == F.col("p.id"), "left")
+        .select(
+            F.col("s.id").alias("id"),
+            F.least(F.col("s.label"), F.coalesce(F.col("p.label"), F.col("s.label"))).alias("label"),
+        )
+    )
+
+
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000, steps_per_round: int = 1
+) -> DataFrame:
+    """(id, component) for every node; ``edges`` has columns a and b (either direction).
+
+    Each written round runs ``steps_per_round`` propagation-and-jump steps.
+    """
     spark = nodes.sparkSession
     work = scratch_dir(spark, "components")
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -27,18 +46,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = spark.read.parquet(f"{work}/edges")
     labels = nodes.select(F.col("id"), F.col("id").alias("label")).distinct()
     for round_no in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("id", "b"), "b").select(
-            F.col("a").alias("id"), "label"
-        )
-        step = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = (
-            step.alias("s")
-            .join(step.alias("p"), F.col("s.label") == F.col("p.id"), "left")
-            .select(
-                F.col("s.id").alias("id"),
-                F.least(F.col("s.label"), F.coalesce(F.col("p.label"), F.col("s.label"))).alias("label"),
-            )
-        )
+        jumped = labels
+        for _ in range(steps_per_round):
+            jumped = _step(jumped, both)
         path = f"{work}/labels-{round_no}"
         jumped.write.parquet(path)
         fresh = spark.read.parquet(path)
