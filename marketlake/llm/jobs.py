@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import disclosure, pieces, toxicity
-from marketlake.llm.common import fold, read_documents
+from marketlake.llm import disclosure, pieces, shingles, toxicity
+from marketlake.llm.common import fold, read_documents, staged
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -64,3 +64,14 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.concat(base, _written(F.col("terms"), "term")), ",").alias("spans"),
         F.size("terms").cast("long").alias("n_term"),
     )
+
+
+def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by an 85 % overlap of their four-word shingles, under the smallest id of their group."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    grouped = staged(shingles.link_groups(docs, shingles.Similarity(4, 85)).select("doc_id", "n_shingles", "group"), "grouped")
+    smallest = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    linked = grouped.where("group is not null").join(smallest, "group").select("doc_id", "n_shingles", "component_id")
+    return linked.unionByName(
+        grouped.where("group is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    )
