@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import disclosure, pieces, shingles, toxicity
+from marketlake.llm import contamination, disclosure, pieces, shingles, toxicity
 from marketlake.llm.common import fold, read_documents, staged
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -75,3 +75,10 @@ def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
     return linked.unionByName(
         grouped.where("group is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, with their place and number of edits."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    overlaps = contamination.benchmark_overlaps(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return docs.select("doc_id", F.inline(overlaps))
