@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,35 @@ def fold(folds: int) -> Column:
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
 
 
-def ascii_words(text: bytes) -> list[bytes]:
-    """Words of a UTF-8 text, A-Z lower-cased, split at ASCII white space only."""
-    return text.lower().split()
+MULTIPLIER = 0x9E3779B97F4A7C15
+IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _powers_up_to(size: int) -> list[np.ndarray]:
+    """Powers of the multiplier and of its inverse modulo 2 ** 64."""
+    if len(_powers[0]) < size:
+        for at, base in enumerate((MULTIPLIER, pow(MULTIPLIER, -1, 1 << 64))):
+            steps = np.full(2 * size, base, np.uint64)
+            steps[0] = 1
+            _powers[at] = np.multiply.accumulate(steps)
+    return _powers
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of a UTF-8 text, A-Z lower-cased, split at ASCII white space only.
+
+    All words are hashed at once: a word's hash is the sum of its bytes times
+    powers by position, shifted back to the start of the word.
+    """
+    data = np.frombuffer(text.lower(), np.uint8)
+    space = IS_SPACE[data]
+    starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]])) if len(data) else np.empty(0, np.int64)
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    powers, inverse = _powers_up_to(len(data))
+    values = (data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)]
+    values[space] = 0
+    hashes = np.add.reduceat(values, starts) * inverse[starts]
+    hashes ^= hashes >> np.uint64(32)
+    return hashes * np.uint64(0xD6E8FEB86659FD93)

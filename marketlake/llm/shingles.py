@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import ascii_words, staged
+from marketlake.llm.common import staged, word_hashes
 from marketlake.operators.components import connected_components
 
 #: Slots in which shingles are counted for the global order: the counts need a megabyte at any corpus size.
@@ -52,20 +52,9 @@ class Similarity:
         return max(1, -(-size * self.percent // 100))
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
-_HASHES = _WordHashes()
-
-
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the shingles; a shorter text is one shingle, an empty one none."""
-    hashes = np.array([_HASHES[w] for w in ascii_words(text or b"")], dtype=np.uint64)
+    hashes = word_hashes(text or b"")
     if not len(hashes):
         return hashes
     width = min(words, len(hashes))
@@ -101,13 +90,12 @@ def cost_boundary(counts: np.ndarray, similarity: Similarity) -> int:
     """Largest set size for which subsets cost no more than scanning inverted lists.
 
     A posted subset costs one row. A posted shingle costs one row and the other
-    entries of its list, whose expected number follows from how unevenly the
-    shingles fill the slots.
+    entries of its list. Their expected number is by how much the slots vary
+    more than they would by chance, leaving out slots of frequent shingles,
+    which the global order keeps out of the prefixes.
     """
-    total = counts.sum()
-    if not total:
-        return 2
-    others = max(0.0, float((counts * (counts - 1.0)).sum() / total - total / len(counts)))
+    usual = counts[counts <= counts.mean() + 4 * math.sqrt(counts.mean() + 1)]
+    others = max(0.0, float(usual.var() / max(usual.mean(), 1e-9)) - 1) if len(usual) else 0.0
     size = 2
     while size < 1000:
         prefix = size + 1 - similarity.overlap(size + 1)
