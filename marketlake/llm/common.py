@@ -50,20 +50,25 @@ def _powers_up_to(size: int) -> list[np.ndarray]:
     return _powers
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word of a UTF-8 text, A-Z lower-cased, split at ASCII white space only.
+def segment_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each segment of an array; zeros in the array do not count.
 
-    All words are hashed at once: a word's hash is the sum of its bytes times
-    powers by position, shifted back to the start of the word.
+    A hash is the sum of the segment's values times powers by position, shifted
+    back to the start of the segment.
     """
+    powers, inverse = _powers_up_to(len(values))
+    hashes = np.add.reduceat(values * powers[: len(values)], starts) * inverse[starts]
+    hashes ^= hashes >> np.uint64(32)
+    return hashes * np.uint64(0xD6E8FEB86659FD93)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of a UTF-8 text, A-Z lower-cased, split at ASCII white space only."""
     data = np.frombuffer(text.lower(), np.uint8)
     space = IS_SPACE[data]
     starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]])) if len(data) else np.empty(0, np.int64)
     if not len(starts):
         return np.empty(0, np.uint64)
-    powers, inverse = _powers_up_to(len(data))
-    values = (data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)]
+    values = data.astype(np.uint64) + np.uint64(1)
     values[space] = 0
-    hashes = np.add.reduceat(values, starts) * inverse[starts]
-    hashes ^= hashes >> np.uint64(32)
-    return hashes * np.uint64(0xD6E8FEB86659FD93)
+    return segment_hashes(values, starts)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import contamination, disclosure, pieces, shingles, toxicity
+from marketlake.llm import contamination, disclosure, phrases, pieces, shingles, toxicity
 from marketlake.llm.common import fold, read_documents, staged
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -82,3 +82,12 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder).select("doc_id", "text")
     overlaps = contamination.benchmark_overlaps(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     return docs.select("doc_id", F.inline(overlaps))
+
+
+def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrase fingerprint of every document, of the document with its second half replaced, and their likeness."""
+    compared = phrases.compare_with_edits(read_documents(spark, folder))
+    return compared.select(
+        "doc_id", "n_chars", F.sha2(F.encode("edited_text", "UTF-8"), 256).alias("edited_sha256"),
+        "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+    )
