@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import contamination, disclosure, phrases, pieces, shingles, toxicity
+from marketlake.llm import contamination, disclosure, language, phrases, pieces, shingles, toxicity
 from marketlake.llm.common import fold, read_documents, staged
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -91,3 +91,11 @@ def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2(F.encode("edited_text", "UTF-8"), 256).alias("edited_sha256"),
         "fingerprint", "edited_fingerprint", "near_edited", "near_next",
     )
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; one fold of four never takes part in learning."""
+    docs = read_documents(spark, folder)
+    network = language.train(docs.where(fold(4) != 2).select("doc_id", "text", "lang"))
+    found = language.identify(docs.select("doc_id", "text"), network)
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
