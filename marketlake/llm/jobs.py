@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import contamination, disclosure, language, phrases, pieces, shingles, toxicity
+from marketlake.llm import contamination, disclosure, language, phrases, pieces, restaurants, shingles, toxicity
 from marketlake.llm.common import fold, read_documents, staged
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -99,3 +99,10 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     network = language.train(docs.where(fold(4) != 2).select("doc_id", "text", "lang"))
     found = language.identify(docs.select("doc_id", "text"), network)
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; one fold of five never takes part in learning."""
+    docs = read_documents(spark, folder).select("doc_id", "text", (fold(5) == 1).alias("held_out"))
+    scored = restaurants.score_texts(docs.withColumn("learn", ~F.col("held_out")), "learn")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
