@@ -40,7 +40,7 @@ IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _powers_up_to(size: int) -> list[np.ndarray]:
+def powers_up_to(size: int) -> list[np.ndarray]:
     """Powers of the multiplier and of its inverse modulo 2 ** 64."""
     if len(_powers[0]) < size:
         for at, base in enumerate((MULTIPLIER, pow(MULTIPLIER, -1, 1 << 64))):
@@ -56,7 +56,7 @@ def segment_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     A hash is the sum of the segment's values times powers by position, shifted
     back to the start of the segment.
     """
-    powers, inverse = _powers_up_to(len(values))
+    powers, inverse = powers_up_to(len(values))
     hashes = np.add.reduceat(values * powers[: len(values)], starts) * inverse[starts]
     hashes ^= hashes >> np.uint64(32)
     return hashes * np.uint64(0xD6E8FEB86659FD93)

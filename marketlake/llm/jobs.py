@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import contamination, disclosure, language, phrases, pieces, restaurants, shingles, toxicity
+from marketlake.llm import contamination, disclosure, language, phrases, pieces, repeats, restaurants, shingles, toxicity
 from marketlake.llm.common import fold, read_documents, staged
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -106,3 +106,9 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder).select("doc_id", "text", (fold(5) == 1).alias("held_out"))
     scored = restaurants.score_texts(docs.withColumn("learn", ~F.col("held_out")), "learn")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is removed as strings of 400 bytes that occur elsewhere, and a digest of the rest."""
+    cleaned = repeats.remove_repeats(read_documents(spark, folder).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -14,9 +14,9 @@ threshold. The join is size-aware:
   of the inverted lists found in the corpus.
 
 Equal sets are one node of the join. Groups of many similar sets are not
-compared pair by pair: each node is first compared with the smallest node of
-each list it is on, and only pairs that are then still in different groups are
-compared in a second pass. No link can be lost, because a skipped pair is
+compared pair by pair: each node is first compared with two others, the smallest
+and the largest node that it shares most lists with, and only pairs that are then
+still in different groups are compared in a second pass. No link can be lost, because a skipped pair is
 already in one group.
 """
 
@@ -29,7 +29,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import staged, word_hashes
@@ -129,36 +129,61 @@ def _hashed(found: np.ndarray) -> int | None:
     return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64)) if len(found) else None
 
 
-def _with_nodes(docs: DataFrame, words: int) -> DataFrame:
-    """Add ``node`` (hash of the shingle set, null if empty) and ``n_shingles``."""
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of about one bit per shingle, each bit flipped by every shingle that falls on it.
 
-    @F.pandas_udf("node long, n_shingles long")
-    def run(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(t, words) for t in texts]
-        return pd.DataFrame(
-            {"node": pd.array([_hashed(s) for s in sets], "Int64"), "n_shingles": [len(s) for s in sets]}
-        )
-
-    return docs.withColumn("_set", run("_bytes")).select("*", "_set.node", "_set.n_shingles").drop("_set")
+    Two bitmaps differ in at most as many bits as their sets differ in
+    shingles, so unlike sets are told apart without reading them.
+    """
+    width = 1 << max(6, len(shingles).bit_length())
+    flips = np.bincount((shingles % np.uint64(width)).astype(np.int64), minlength=width) & 1
+    return np.packbits(flips.astype(np.uint8), bitorder="little").view(np.int64)
 
 
-def _entries(texts: DataFrame, similarity: Similarity, counts: np.ndarray, boundary: int) -> DataFrame:
-    """(key, node, n_shingles) for every key that a distinct set is posted under."""
+def _signed(texts: DataFrame, similarity: Similarity, counts: np.ndarray, boundary: int) -> DataFrame:
+    """Per distinct text: the node (hash of its shingle set), its size, keys and bitmap."""
     shared = texts.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [s for t in batch["_bytes"] if len(s := shingle_set(t, similarity.words)) > 1]
-            keys = [postings(s, shared.value, boundary, similarity).view(np.int64) for s in sets]
-            yield pd.DataFrame({"node": [_hashed(s) for s in sets], "n_shingles": [len(s) for s in sets], "keys": keys})
-
-    signed = texts.mapInPandas(run, "node long, n_shingles int, keys array<long>")
-    return signed.dropDuplicates(["node"]).select(F.explode("keys").alias("key"), "node", "n_shingles")
+            sets = [shingle_set(t, similarity.words) for t in batch["_bytes"]]
+            yield pd.DataFrame(
+                {
+                    "text_key": batch["text_key"],
+                    "node": pd.array([_hashed(s) for s in sets], "Int64"),
+                    "n_shingles": [len(s) for s in sets],
+                    "keys": [postings(s, shared.value, boundary, similarity).view(np.int64) for s in sets],
+                    "bits": [parity_bits(s) for s in sets],
+                }
+            )
+
+    schema = "text_key long, node long, n_shingles long, keys array<long>, bits array<long>"
+    return texts.mapInPandas(run, schema).dropDuplicates(["text_key"])
+
+
+def _may_fit(percent: int, one: str, other: str) -> Column:
+    """Whether sizes and bitmaps of two sets allow the similarity; never false for similar sets."""
+    a, b = F.col(f"{one}bits"), F.col(f"{other}bits")
+    width = F.least(F.size(a), F.size(b))
+
+    def narrow(bits: Column) -> Column:
+        halves = F.zip_with(F.slice(bits, 1, width), F.slice(bits, width + 1, width), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > width, halves).otherwise(bits)
+
+    differing = F.aggregate(
+        F.zip_with(narrow(a), narrow(b), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x
+    )
+    n, m = F.col(f"{one}n_shingles"), F.col(f"{other}n_shingles")
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differing <= (100 - percent) * (n + m))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs (a, b) of nodes whose whole sets reach the threshold."""
 
+    @F.pandas_udf("binary")
+    def packed(column: pd.Series) -> pd.Series:
+        return pd.Series([shingle_set(t, similarity.words).tobytes() for t in column])
+
     @F.pandas_udf("boolean")
     def close(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
@@ -169,9 +194,13 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
             out.append(100 * shared >= similarity.percent * (len(both) - shared))
         return pd.Series(out, dtype=bool)
 
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    keyed = signed.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("text_key"))
+    chosen = texts.join(keyed, "text_key").dropDuplicates(["node"])
+    sets = staged(chosen.select("node", packed("_bytes").alias("shingles")), "sets")
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(a, "a").join(b, "b").where(close("left", "right")).select("a", "b")
+    return staged(pairs.join(a, "a").join(b, "b").where(close("left", "right")).select("a", "b"), "links")
 
 
 def link_groups(docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text") -> DataFrame:
@@ -182,56 +211,67 @@ def link_groups(docs: DataFrame, similarity: Similarity = Similarity(), text: st
     texts are always in one group. Ids are not used, so they may repeat or be
     missing; columns of the two names are replaced.
     """
-    docs = docs.drop("n_shingles", "group").withColumn("_bytes", F.col(text).cast("binary"))
-    texts = docs.select("_bytes")
-    counts = slot_counts(texts.withColumnRenamed("_bytes", "text"), similarity.words)
-    entries = _entries(texts, similarity, counts, cost_boundary(counts, similarity))
+    whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    texts = docs.select(F.xxhash64(whole).alias("text_key"), whole.alias("_bytes"))
+    counts = slot_counts(texts.select(F.col("_bytes").alias("text")), similarity.words)
+    signed = staged(_signed(texts, similarity, counts, cost_boundary(counts, similarity)), "signed")
+    nodes = signed.where("node is not null").dropDuplicates(["node"])
     on_list = Window.partitionBy("key")
     lists = staged(
-        entries.withColumns(
-            {"first": F.min(F.struct("node", "n_shingles")).over(on_list), "length": F.count("*").over(on_list)}
+        nodes.select(F.explode("keys").alias("key"), "node")
+        .withColumns(
+            {
+                "low": F.min("node").over(on_list),
+                "high": F.max("node").over(on_list),
+                "members": F.expr("bit_xor(xxhash64(node))").over(on_list),
+            }
         )
-        .where("length > 1")
-        .select("key", "node", "n_shingles", F.col("first.node").alias("hub"), F.col("first.n_shingles").alias("hub_size")),
+        .where("low < high"),
         "lists",
     )
-    nodes = staged(lists.select("node").distinct(), "nodes")
-
-    @F.pandas_udf("binary")
-    def packed(column: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, similarity.words).tobytes() for t in column])
-
-    listed = _with_nodes(texts, similarity.words).join(nodes, "node", "left_semi").dropDuplicates(["node"])
-    sets = staged(listed.select("node", packed("_bytes").alias("shingles")), "sets")
+    # The shingles of a shared passage have lists with the same members; one of them tells it all.
+    telling = lists.groupBy("members", "low", "high").agg(F.min("key").alias("key")).select("key")
+    lists = staged(lists.drop("members").join(telling, "key", "left_semi"), "telling-lists")
+    looks = staged(nodes.join(lists.select("node").distinct(), "node", "left_semi").select("node", "n_shingles", "bits"), "looks")
+
+    def side(name: str) -> DataFrame:
+        return looks.select(F.col("node").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in ("n_shingles", "bits")])
+
+    def usual_partner(end: str) -> DataFrame:
+        """Each node with the end of its lists that it shares most of them with."""
+        often = lists.where(f"node != {end}").groupBy("node", end).agg(F.count("*").alias("n"))
+        return often.groupBy("node").agg(F.max_by(end, F.struct("n", end)).alias("end")).select(
+            F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")
+        )
 
-    sizes_fit = f"100 * least({{0}}, {{1}}) >= {similarity.percent} * greatest({{0}}, {{1}})"
     first = staged(
-        lists.where("node != hub and " + sizes_fit.format("n_shingles", "hub_size"))
-        .select(F.col("hub").alias("a"), F.col("node").alias("b"))
-        .distinct(),
+        usual_partner("low").union(usual_partner("high")).distinct()
+        .join(side("a"), "a").join(side("b"), "b")
+        .where(_may_fit(similarity.percent, "a_", "b_"))
+        .select("a", "b"),
         "hub-pairs",
     )
-    found = staged(_similar(first, sets, similarity), "hub-links")
-    ids = nodes.withColumnRenamed("node", "id")
+    found = _similar(first, signed, texts, similarity)
+    ids = looks.select(F.col("node").alias("id"))
     groups = connected_components(ids, found).withColumnRenamed("id", "node")
 
-    placed = lists.select("key", "node", "n_shingles").join(groups, "node")
+    placed = lists.select("key", "node").join(groups, "node")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = staged(placed.join(mixed.select("key"), "key", "left_semi"), "mixed-lists")
-    left, right = apart.alias("l"), apart.alias("r")
-    unlike = (F.col("l.key") == F.col("r.key")) & (F.col("l.component") < F.col("r.component"))
+    apart = placed.join(mixed.select("key"), "key", "left_semi").join(looks, "node")
+    apart = staged(apart, "mixed-lists")
+    left = apart.select(*[F.col(c).alias(f"l_{c}") for c in apart.columns])
+    right = apart.select(*[F.col(c).alias(f"r_{c}") for c in apart.columns])
+    unlike = (F.col("l_key") == F.col("r_key")) & (F.col("l_component") < F.col("r_component"))
     second = staged(
-        left.join(right, unlike & F.expr(sizes_fit.format("l.n_shingles", "r.n_shingles")))
-        .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
+        left.join(right, unlike & _may_fit(similarity.percent, "l_", "r_"))
+        .select(F.least("l_node", "r_node").alias("a"), F.greatest("l_node", "r_node").alias("b"))
         .distinct()
         .join(first, ["a", "b"], "left_anti"),
         "other-pairs",
     )
-    links = found.unionByName(staged(_similar(second, sets, similarity), "other-links"))
+    links = found.unionByName(_similar(second, signed, texts, similarity))
     groups = connected_components(ids, links).withColumnRenamed("id", "node")
-    return (
-        _with_nodes(docs, similarity.words)
-        .join(groups, "node", "left")
-        .withColumn("group", F.coalesce("component", "node"))
-        .drop("_bytes", "node", "component")
-    )
+    named = signed.select("text_key", "node", "n_shingles").join(groups, "node", "left")
+    named = named.select("text_key", "n_shingles", F.coalesce("component", "node").alias("group"))
+    rows = docs.drop("n_shingles", "group").withColumn("text_key", F.xxhash64(whole))
+    return rows.join(named, "text_key").drop("text_key")
