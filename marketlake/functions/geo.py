@@ -9,12 +9,13 @@ EARTH_RADIUS_KM = 6371.0
 
 
 def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column, radius: float = EARTH_RADIUS_KM) -> Column:
-    """Great-circle distance in km between two points given in degrees."""
+    """Great-circle distance in km between two points given in degrees; NULL if a coordinate is missing."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dlat = p2 - p1
     dlng = F.radians(lng2) - F.radians(lng1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
-    return F.lit(2 * radius) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    # least() skips NULLs, so it must not see a missing coordinate.
+    return F.when(a.isNotNull(), F.lit(2 * radius) * F.asin(F.sqrt(F.least(F.lit(1.0), a))))
 
 
 def usable_point(lat: Column, lng: Column) -> Column:

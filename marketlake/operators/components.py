@@ -11,6 +11,8 @@ a lost executor only repeats the current round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ def _step(labels: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000, steps_per_round: int = 1
+    nodes: DataFrame, edges: DataFrame, steps_per_round: int = 1
 ) -> DataFrame:
     """(id, component) for every node; ``edges`` has columns a and b (either direction).
 
@@ -45,7 +47,7 @@ def connected_components(
     both.write.parquet(f"{work}/edges")
     both = spark.read.parquet(f"{work}/edges")
     labels = nodes.select(F.col("id"), F.col("id").alias("label")).distinct()
-    for round_no in range(max_rounds):
+    for round_no in count():
         jumped = labels
         for _ in range(steps_per_round):
             jumped = _step(jumped, both)
@@ -62,4 +64,3 @@ def connected_components(
         labels = fresh
         if changed == 0:
             return labels.select("id", F.col("label").alias("component"))
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
 from marketlake.operators.ranking import ordered_positions
+from marketlake.specs import MONEY
 
 TOTAL = DecimalType(38, 9)
 
@@ -58,7 +59,7 @@ def category_ranking(items: DataFrame, products: DataFrame, orders: DataFrame) -
     per_product = (
         sold_lines(items, orders)
         .groupBy("product_id")
-        .agg(F.sum("price").alias("p"), F.sum("freight_value").alias("f"))
+        .agg(F.sum("price").cast(MONEY).alias("p"), F.sum("freight_value").cast(MONEY).alias("f"))
     )
     current = products.where(F.col("is_valid") & F.col("is_active")).select(
         "product_id", F.col("product_category_name").alias("category")
@@ -74,7 +75,7 @@ def category_ranking(items: DataFrame, products: DataFrame, orders: DataFrame) -
 
 
 def _sales_of_sums(p: str, f: str) -> Column:
-    return (F.sum(p) + F.sum(f)).cast(TOTAL)
+    return (F.sum(p).cast(MONEY) + F.sum(f).cast(MONEY)).cast(TOTAL)
 
 
 def seller_sales(
@@ -94,18 +95,18 @@ def seller_sales(
     per_pair = (
         sold_lines(items, orders)
         .groupBy("product_id", "seller_id")
-        .agg(F.sum("price").alias("p"), F.sum("freight_value").alias("f"))
+        .agg(F.sum("price").cast(MONEY).alias("p"), F.sum("freight_value").cast(MONEY).alias("f"))
     )
     versions = products.where(F.col("is_valid"))
     if current_only:
         versions = versions.where(F.col("is_active"))
-    multiplicity = versions.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    multiplicity = versions.groupBy("product_id").agg(F.count(F.lit(1)).cast(DecimalType(10, 0)).alias("n"))
     per_seller = (
         per_pair.join(multiplicity, "product_id")
         .groupBy("seller_id")
         .agg(
-            F.sum(F.col("p") * F.col("n")).alias("p"),
-            F.sum(F.col("f") * F.col("n")).alias("f"),
+            F.sum(F.col("p") * F.col("n")).cast(MONEY).alias("p"),
+            F.sum(F.col("f") * F.col("n")).cast(MONEY).alias("f"),
         )
         .select("seller_id", _sales("p", "f").alias("total_sales"))
     )
@@ -148,16 +149,13 @@ def order_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
         F.sum("price").cast(TOTAL).alias("price_total"),
         F.sum("freight_value").cast(TOTAL).alias("freight_total"),
     )
-    return (
-        per_order.join(kept, "order_id")
-        .select(
-            "order_id",
-            "item_count",
-            "price_total",
-            "freight_total",
-            (F.col("price_total") + F.col("freight_total")).cast(TOTAL).alias("order_total"),
-        )
-        .orderBy(F.col("order_total").desc())
+    # Spark drops decimal places from sums of widest decimals, so each part is narrowed before it is added.
+    return per_order.join(kept, "order_id").select(
+        "order_id",
+        "item_count",
+        "price_total",
+        "freight_total",
+        (F.col("price_total").cast(MONEY) + F.col("freight_total").cast(MONEY)).cast(TOTAL).alias("order_total"),
     )
 
 

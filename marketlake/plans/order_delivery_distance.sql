@@ -2,9 +2,9 @@
 -- and the customer's zip centroids for every valid order line.
 -- uses: silver_order_items, silver_orders, silver_customers, silver_sellers, zip_centroids
 SELECT i.order_id, i.order_item_id,
-       2 * 6371 * asin(sqrt(least(1.0,
+       CASE WHEN cz.lat IS NOT NULL AND sz.lat IS NOT NULL THEN 2 * 6371 * asin(sqrt(least(1.0,
            pow(sin(radians(cz.lat - sz.lat) / 2), 2)
-           + cos(radians(sz.lat)) * cos(radians(cz.lat)) * pow(sin(radians(cz.lng - sz.lng) / 2), 2)))) AS distance_km,
+           + cos(radians(sz.lat)) * cos(radians(cz.lat)) * pow(sin(radians(cz.lng - sz.lng) / 2), 2)))) END AS distance_km,
        i.freight_value
 FROM silver_order_items i
 JOIN silver_orders o ON o.order_id = i.order_id

@@ -50,6 +50,14 @@ def latest_commit(spark: SparkSession, root: str) -> dict | None:
     return newest[0].asDict() if newest else None
 
 
+def has_commit(spark: SparkSession, root: str, tag: str) -> bool:
+    """Whether a version with this tag was ever committed to the table at ``root``."""
+    if latest_commit(spark, root) is None:
+        return False
+    log = spark.read.schema(COMMIT_SCHEMA).parquet(_commits_path(root))
+    return not log.where(F.col("tag") == tag).isEmpty()
+
+
 def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     """(version, path) of the newest committed version, or None."""
     found = latest_commit(spark, root)

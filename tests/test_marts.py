@@ -4,6 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DecimalType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from marketlake.functions.geo import haversine_km
 from marketlake.plans import marts
 
 M = DecimalType(27, 9)
@@ -170,3 +172,15 @@ def test_rounding_is_floating_point_half_up(spark):
 
     row = spark.range(1).select(marts.pct(F.lit(23), F.lit(160)).alias("p")).first()
     assert row["p"] == 14.37
+
+
+def test_order_totals_keep_nine_decimals(spark):
+    items = spark.sql("select 'o' as order_id, cast(0.123456789 as decimal(27,9)) as price, cast(1 as decimal(27,9)) as freight_value")
+    orders = spark.sql("select 'o' as order_id, 'delivered' as order_status, true as is_valid")
+    assert str(marts.order_revenue(items, orders).first().order_total) == "1.123456789"
+
+
+def test_distance_is_unknown_without_both_points(spark):
+    points = spark.sql("select * from values (0d, 0d, 0d, 180d), (0d, 0d, null, 1d), (null, null, 0d, 0d) as t(a, b, c, d)")
+    found = [r[0] for r in points.select(haversine_km(*[F.col(c) for c in "abcd"])).collect()]
+    assert found[0] > 20000 and found[1:] == [None, None]
