@@ -88,13 +88,15 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
                 yield pd.concat(parts)[["text_key", "name", "content", "start", "n", "inner"]]
 
     schema = "text_key long, name long, content long, start int, n int, inner boolean"
-    found = texts.mapInPandas(find_runs, schema).dropDuplicates(["text_key", "start"])
-    contents = found.groupBy("name", "content").agg(
+    found = staged(texts.mapInPandas(find_runs, schema).dropDuplicates(["text_key", "start"]), "runs")
+    # Most names are unique, and so are the strings that bear them.
+    busy = found.groupBy("name").agg(F.count("*").alias("times"), F.max("inner").alias("inner")).where("times > 1 or inner")
+    shared = staged(found.join(busy.select("name"), "name", "left_semi"), "shared-runs")
+    contents = shared.groupBy("name", "content").agg(
         F.count("*").alias("times"), F.min(F.struct("text_key", "start", "n", "inner")).alias("one")
     )
     contents = staged(contents, "contents")
-    several = contents.groupBy("name").agg(F.count("*").alias("kinds"), F.max("times").alias("most")).where("kinds > 1 or most > 1")
-    shared = staged(found.join(several.select("name"), "name", "left_semi"), "shared-runs")
+    several = contents.groupBy("name").agg(F.count("*").alias("kinds"))
     full = contents.where("times > 1").select("name", "content")
     repeated = shared.join(full, ["name", "content"], "left_semi").select(
         "text_key", F.col("start").alias("begin"), (F.col("start") + F.col("n") - 1 + length).alias("end")
