@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import powers_up_to, staged
@@ -88,10 +88,16 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
                 yield pd.concat(parts)[["text_key", "name", "content", "start", "n", "inner"]]
 
     schema = "text_key long, name long, content long, start int, n int, inner boolean"
-    found = staged(texts.mapInPandas(find_runs, schema).dropDuplicates(["text_key", "start"]), "runs")
     # Most names are unique, and so are the strings that bear them.
-    busy = found.groupBy("name").agg(F.count("*").alias("times"), F.max("inner").alias("inner")).where("times > 1 or inner")
-    shared = staged(found.join(busy.select("name"), "name", "left_semi"), "shared-runs")
+    named = Window.partitionBy("name")
+    shared = staged(
+        texts.mapInPandas(find_runs, schema)
+        .dropDuplicates(["text_key", "start"])
+        .withColumns({"times": F.count("*").over(named), "any_inner": F.max("inner").over(named)})
+        .where("times > 1 or any_inner")
+        .drop("times", "any_inner"),
+        "shared-runs",
+    )
     contents = shared.groupBy("name", "content").agg(
         F.count("*").alias("times"), F.min(F.struct("text_key", "start", "n", "inner")).alias("one")
     )
