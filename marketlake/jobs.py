@@ -33,7 +33,7 @@ from marketlake.sources.audit import (
     read_events,
 )
 from marketlake.sources.jdbc import newer_than
-from marketlake.sources.landing import archive_batches, land, read_archive, read_bronze
+from marketlake.sources.landing import archive_batches, batch_stamp, land, read_archive, read_bronze
 from marketlake.sources.manifest import validate_manifest
 from marketlake.sources.warehouse import read_source
 
@@ -491,15 +491,20 @@ def daily_ingest_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_refresh_run(spark: SparkSession, root: str) -> DataFrame:
-    """All nine silver tables rebuilt and written; row, valid and active counts."""
-    written, _ = pipeline.silver_stage(Warehouse(spark, root))
-    return pipeline.silver_counts(written)
+    """All nine silver tables rebuilt and written; row, valid and active counts.
+
+    A table that fails keeps its previous content, here none, and is logged as an error.
+    """
+    tables, _ = pipeline.silver_stage(Warehouse(spark, root))
+    return pipeline.silver_counts(tables)
 
 
 def gold_refresh_run(spark: SparkSession, root: str) -> DataFrame:
     """Silver tables written, then all seven marts published; their row counts."""
     wh = Warehouse(spark, root)
-    pipeline.silver_stage(wh)
+    _, errors = pipeline.silver_stage(wh)
+    if errors:
+        raise RuntimeError(f"no marts without these silver tables: {errors}")
     return pipeline.row_counts(pipeline.gold_stage(wh))
 
 
@@ -519,12 +524,15 @@ def mart_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_replay_from_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Customer and product histories after replaying all their batches twice."""
+    """Customer and product histories after replaying all their archived batches twice."""
     wh = Warehouse(spark, root)
     frames = []
     for spec in (specs.CUSTOMERS, specs.PRODUCTS):
         (key,) = spec.keys
-        history = pipeline.replay_history(spark, spec, wh.landed(spec.name))
+        archive = f"{wh.out}/archive/{spec.source}"
+        archive_batches(wh.landed(spec.name), archive)
+        archived = read_archive(spark, archive, spec.schema).withColumn("landed_at", batch_stamp(F.col("batch_id")))
+        history = pipeline.replay_history(spark, spec, archived)
         frames.append(
             history.select(
                 F.lit(spec.silver_name).alias("table_name"),

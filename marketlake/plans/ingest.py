@@ -28,7 +28,7 @@ from pyspark.sql.types import TimestampType
 from marketlake.sources import audit as audit_io
 from marketlake.sources.jdbc import newer_than
 from marketlake.sources.landing import archive_landing, land
-from marketlake.sources.manifest import FULL, INCREMENTAL, validate_manifest
+from marketlake.sources.manifest import FULL, INCREMENTAL, accepted_loads
 
 Source = Callable[[str], DataFrame]
 
@@ -57,11 +57,9 @@ def events_path(lake: str) -> str:
 
 
 def _plan(manifest: DataFrame, audit: DataFrame) -> list[dict]:
-    """Accepted manifest rows with their watermarks (a short control list)."""
-    checked = validate_manifest(manifest).where("accepted").select("tablename", "load_kind")
-    details = manifest.select("tablename", "loadtype", "watermark").dropDuplicates(["tablename"])
-    marks = audit_io.latest_watermarks(manifest, audit)
-    rows = checked.join(details, "tablename").join(marks, "tablename", "left").orderBy("tablename")
+    """Tables to load with their watermarks (a short control list)."""
+    loads = accepted_loads(manifest)
+    rows = loads.join(audit_io.latest_watermarks(loads, audit), "tablename").orderBy("tablename")
     return [r.asDict() for r in rows.collect()]
 
 
@@ -75,16 +73,16 @@ def _done_at(audit: DataFrame, now) -> set[str]:
 
 def _load_one(spark: SparkSession, item: dict, source: Source, lake: str, now, schemas: dict) -> tuple:
     name = item["tablename"]
-    load_type = (item["loadtype"] or "").lower()
+    load_type = item["load_type"]
     try:
         df = source(name)
         previous = item["high_watermark"]
         if item["load_kind"] == INCREMENTAL:
             df = newer_than(df, item["watermark"], previous)
         schema = schemas.get(name, df.schema)
-        archive_landing(spark, landing_path(lake, name), archive_path(lake, name), schema, item["load_watermark"])
+        archive_landing(spark, landing_path(lake, name), archive_path(lake, name), schema)
         stamp = item["watermark"] if item["load_kind"] == INCREMENTAL else None
-        written = land(df, landing_path(lake, name), stamp)
+        written = land(df, landing_path(lake, name), stamp, now)
         if item["load_kind"] == FULL:
             high = None
         else:
@@ -110,9 +108,9 @@ def ingest(
 
     ``source(tablename)`` returns the source table as a DataFrame (a JDBC read
     in production). Watermarks come from the audit (the lake's own audit plus
-    ``prior_audit``). With ``write_audit`` the run's audit rows are appended
-    to the lake's audit; the caller can instead append them itself after a
-    later stage succeeded. ``tables`` restricts the run to some tables.
+    ``prior_audit``). With ``write_audit`` each table is audited as soon as it
+    has landed, so a run that is stopped does not load it again; the caller can
+    instead append the audit rows itself after a later stage succeeded. ``tables`` restricts the run to some tables.
     """
     known = audit_io.read_audit(spark, audit_path(lake))
     if prior_audit is not None:
@@ -120,13 +118,17 @@ def ingest(
     plan = _plan(manifest, known)
     done = _done_at(known, now)
     todo = [p for p in plan if p["tablename"] not in done and (tables is None or p["tablename"] in tables)]
+
+    def load(item: dict) -> tuple:
+        row, error = _load_one(spark, item, source, lake, now, schemas or {})
+        audited = spark.createDataFrame([row], audit_io.AUDIT_SCHEMA)
+        if write_audit:
+            audit_io.append_audit(audited, audit_path(lake))
+        audit_io.append_events(audit_io.audit_events(audited), events_path(lake))
+        return row, error
+
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        outcomes = list(pool.map(lambda p: _load_one(spark, p, source, lake, now, schemas or {}), todo))
+        outcomes = list(pool.map(load, todo))
     rows = [row for row, _ in outcomes]
     errors = {row[0]: err for row, err in outcomes if err}
-    audit_rows = spark.createDataFrame(rows, audit_io.AUDIT_SCHEMA)
-    if write_audit and rows:
-        audit_io.append_audit(audit_rows, audit_path(lake))
-    if rows:
-        audit_io.append_events(audit_io.audit_events(audit_rows), events_path(lake))
-    return IngestResult(audit_rows, sorted(errors), errors)
+    return IngestResult(spark.createDataFrame(rows, audit_io.AUDIT_SCHEMA), sorted(errors), errors)

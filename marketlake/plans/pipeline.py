@@ -9,6 +9,8 @@ was, and a refresh that failed half-way is completed by the next one.
 
 from __future__ import annotations
 
+import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +22,14 @@ from marketlake.plans.catalog import MART_NAMES, Warehouse
 from marketlake.plans.silver import refresh_silver
 from marketlake.sources import audit as audit_io
 from marketlake.sources.landing import land, read_bronze
+from marketlake.sources.manifest import accepted_loads
 from marketlake.sources.tables import read_version, write_version
 
+log = logging.getLogger(__name__)
+# Tables of one stage do not depend on each other; so many are built at the same time.
+PARALLEL_TABLES = 4
+
+
 def _partitioning(spec: specs.TableSpec) -> tuple[str, ...]:
     return ("is_active",) if spec.strategy == specs.SCD2 else ()
 
@@ -33,23 +41,34 @@ def write_silver(wh: Warehouse, spec: specs.TableSpec, df: DataFrame) -> DataFra
     return written
 
 
+def keep_silver(wh: Warehouse, spec: specs.TableSpec) -> DataFrame:
+    """Make later stages read a silver table's last committed version (an empty table if there is none)."""
+    current = wh.read(spec.silver_name, spec.silver_schema())
+    if current is None:
+        current = wh.spark.createDataFrame([], spec.silver_schema())
+    wh.use_silver(spec.name, current)
+    return current
+
+
 def silver_stage(wh: Warehouse) -> tuple[dict[str, DataFrame], dict[str, str]]:
     """Rebuild all nine silver tables from every landed batch and write them.
 
-    A table whose build fails keeps its previous committed version; its error
-    is returned beside the tables that were written.
+    Returns the nine tables as they are afterwards, and the errors by table
+    name: a table whose build fails keeps its previous committed version.
     """
-    written: dict[str, DataFrame] = {}
     errors: dict[str, str] = {}
-    for spec in specs.ALL_SPECS:
+
+    def build(spec: specs.TableSpec) -> DataFrame:
         try:
-            written[spec.silver_name] = write_silver(wh, spec, wh.silver(spec.name))
+            return write_silver(wh, spec, wh.silver(spec.name))
         except Exception as err:
+            log.error("%s keeps its previous content: %s", spec.silver_name, err)
             errors[spec.silver_name] = f"{type(err).__name__}: {err}"
-            previous = wh.read(spec.silver_name, spec.silver_schema())
-            if previous is not None:
-                wh.use_silver(spec.name, previous)
-    return written, errors
+            return keep_silver(wh, spec)
+
+    with ThreadPoolExecutor(PARALLEL_TABLES) as pool:
+        tables = dict(zip((s.silver_name for s in specs.ALL_SPECS), pool.map(build, specs.ALL_SPECS)))
+    return tables, errors
 
 
 def silver_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -78,14 +97,15 @@ def silver_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def gold_stage(wh: Warehouse) -> dict[str, DataFrame]:
     """Rebuild and publish the seven marts; order revenue is published before the
     delivery summary that reads it."""
-    published: dict[str, DataFrame] = {}
-    for name in MART_NAMES:
-        if name == "delivery_by_state":
-            df = wh.mart(name, revenue=published["order_revenue"])
-        else:
-            df = wh.mart(name)
-        published[name] = wh.materialize(name, df)
-    return published
+    revenue = wh.materialize("order_revenue", wh.mart("order_revenue"))
+
+    def build(name: str) -> DataFrame:
+        if name == "order_revenue":
+            return revenue
+        return wh.materialize(name, wh.mart(name, **({"revenue": revenue} if name == "delivery_by_state" else {})))
+
+    with ThreadPoolExecutor(PARALLEL_TABLES) as pool:
+        return dict(zip(MART_NAMES, pool.map(build, MART_NAMES)))
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -149,20 +169,30 @@ def medallion_refresh(spark: SparkSession, root: str, lake: str, now: datetime)
 
     Every not yet applied batch of the seven incremental tables is landed
     (JSON lines carrying the batch stamp), read back as typed bronze, merged
-    into its silver table in batch order and then recorded in the audit; the two snapshot tables are reloaded from
-    their latest extract; finally all marts are rebuilt and published. Returns
-    the written tables by name.
+    into its silver table in batch order and then recorded in the audit; the
+    two snapshot tables are reloaded from their latest extract; finally all
+    marts are rebuilt and published. Only tables that the manifest accepts are
+    refreshed. A table that fails is audited as failed and, like one that is
+    not accepted, keeps its previous version. Returns all tables by name.
     """
     wh = Warehouse(spark, root, out=f"{lake}/tables")
-    tables: dict[str, DataFrame] = {}
-    for spec in specs.ALL_SPECS:
-        if spec.incremental:
-            tables[spec.silver_name] = _refresh_incremental(wh, lake, spec)
-    for spec in specs.ALL_SPECS:
-        if not spec.incremental:
-            tables[spec.silver_name] = _refresh_snapshot(wh, lake, spec, now)
-    tables.update(gold_stage(wh))
-    return tables
+    accepted = {r.tablename for r in accepted_loads(wh.table("load_manifest")).collect()}
+
+    def refresh(spec: specs.TableSpec) -> DataFrame:
+        if spec.source not in accepted:
+            return keep_silver(wh, spec)
+        try:
+            return _refresh_incremental(wh, lake, spec) if spec.incremental else _refresh_snapshot(wh, lake, spec, now)
+        except Exception as err:
+            log.error("%s keeps its previous content: %s", spec.silver_name, err)
+            load_type = "incremental" if spec.incremental else "full load"
+            failed = spark.createDataFrame([(spec.source, load_type, None, now, audit_io.FAILED, None)], audit_io.AUDIT_SCHEMA)
+            audit_io.append_audit(failed, f"{lake}/audit")
+            return keep_silver(wh, spec)
+
+    with ThreadPoolExecutor(PARALLEL_TABLES) as pool:
+        tables = dict(zip((s.silver_name for s in specs.ALL_SPECS), pool.map(refresh, specs.ALL_SPECS)))
+    return tables | gold_stage(wh)
 
 
 def replay_history(spark: SparkSession, spec: specs.TableSpec, landed: DataFrame, times: int = 2) -> DataFrame:
@@ -183,11 +213,6 @@ def replay_history(spark: SparkSession, spec: specs.TableSpec, landed: DataFrame
     return history
 
 
-
-def _empty(spark: SparkSession, spec: specs.TableSpec) -> DataFrame:
-    return spark.createDataFrame([], spec.silver_schema())
-
-
 def daily_refresh(
     spark: SparkSession,
     manifest: DataFrame,
@@ -216,9 +241,8 @@ def daily_refresh(
     written: dict[str, DataFrame] = {}
     for spec in specs.ALL_SPECS:
         row = audit_rows.get(spec.source)
-        current = wh.read(spec.silver_name, spec.silver_schema())
+        current = keep_silver(wh, spec)
         if row is None or row["status"] != audit_io.SUCCESS:
-            wh.use_silver(spec.name, current if current is not None else _empty(spark, spec))
             continue
         try:
             bronze = read_bronze(spark, landing_path(lake, spec.source), spec.schema).withColumn(
@@ -228,7 +252,6 @@ def daily_refresh(
             audit_io.append_audit(spark.createDataFrame([tuple(row)], audit_io.AUDIT_SCHEMA), f"{lake}/audit")
         except Exception as err:
             errors[spec.source] = f"{type(err).__name__}: {err}"
-            wh.use_silver(spec.name, current if current is not None else _empty(spark, spec))
             failed = (row["tablename"], row["load_type"], None, now, audit_io.FAILED, None)
             audit_io.append_audit(spark.createDataFrame([failed], audit_io.AUDIT_SCHEMA), f"{lake}/audit")
     for name, err in result.errors.items():

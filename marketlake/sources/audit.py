@@ -7,6 +7,7 @@ table starts after the newest stamp its successful runs landed.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,9 @@ FAILED = "failed"
 NEVER_LOADED = datetime(1900, 1, 1, tzinfo=timezone.utc)
 # Event timestamps: ISO-8601 text in UTC with microseconds.
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+# Tables load at the same time, but two appends to one folder must not overlap:
+# the first to finish removes the temporary files of both.
+_appending = Lock()
 
 
 def latest_watermarks(tables: DataFrame, audit: DataFrame) -> DataFrame:
@@ -88,7 +92,9 @@ def batch_audit(landed: DataFrame, tablename: str, load_type: str, stamp_column:
 
 def append_audit(rows: DataFrame, path: str) -> None:
     """Append audit rows to the audit table."""
-    rows.select(*[F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA.fields]).write.mode("append").parquet(path)
+    typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in AUDIT_SCHEMA.fields])
+    with _appending:
+        typed.write.mode("append").parquet(path)
 
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
@@ -119,7 +125,9 @@ def append_events(events: DataFrame, path: str) -> bool:
     """
     if events.isEmpty():
         return False
-    events.select(*[F.col(f.name).cast(f.dataType) for f in EVENT_SCHEMA.fields]).write.mode("append").parquet(path)
+    typed = events.select(*[F.col(f.name).cast(f.dataType) for f in EVENT_SCHEMA.fields])
+    with _appending:
+        typed.write.mode("append").parquet(path)
     return True
 
 

@@ -14,11 +14,14 @@ deleted. Archiving only ever adds batch partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import time
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
-from marketlake.sources.tables import latest_version, write_version
+from marketlake.sources.tables import latest_commit, latest_version, write_version
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 BATCH_ID_FORMAT = "yyyyMMddHHmmss"
@@ -27,17 +30,21 @@ BATCH_ID_FORMAT = "yyyyMMddHHmmss"
 JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": "false"}
 
 
-def land(df: DataFrame, path: str, stamp_column: str | None = "updated_at") -> dict:
+def land(
+    df: DataFrame, path: str, stamp_column: str | None = "updated_at", landed_at: datetime | None = None
+) -> dict:
     """Make an extract the current content of a landing folder; return what was written.
 
     The row count and the largest stamp are observed while the rows are
-    written, not by a second read of the source.
+    written, not by a second read of the source. ``landed_at`` (by default the
+    time of the write) is the batch stamp that the archive keeps the extract under.
     """
     metrics = [F.count(F.lit(1)).alias("record_count")]
     if stamp_column and stamp_column in df.columns:
         metrics.append(F.max(F.col(stamp_column)).alias("high_watermark"))
-    obs = Observation("landed")
-    write_version(df.observe(obs, *metrics), path, fmt="json", options=JSON_OPTIONS)
+    # Unnamed: two observations of one frame under one name would wait for each other forever.
+    obs = Observation()
+    write_version(df.observe(obs, *metrics), path, tag=landed_at and landed_at.isoformat(), fmt="json", options=JSON_OPTIONS)
     got = obs.get
     return {"record_count": int(got["record_count"]), "high_watermark": got.get("high_watermark")}
 
@@ -60,75 +67,88 @@ def read_bronze(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     )
 
 
-def archived_batch_ids(spark: SparkSession, archive: str) -> list[str]:
-    """Batch ids already present in an archive (one folder listing, no data read)."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{archive.rstrip('/')}/archive_date=*/batch_id=*")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
-    return sorted({str(st.getPath().getName()).split("=", 1)[1] for st in found})
+def batch_id(stamp: Column) -> Column:
+    """A batch stamp in UTC as ``yyyyMMddHHmmss``, followed by its microseconds if it has any."""
+    micros = F.date_format(stamp, "SSSSSS")
+    return F.concat(F.date_format(stamp, BATCH_ID_FORMAT), F.when(micros == "000000", "").otherwise(micros))
+
+
+def batch_stamp(name: Column) -> Column:
+    """The batch stamp that a batch id stands for."""
+    micros = F.coalesce(F.nullif(F.substring(name, 15, 6), F.lit("")).cast("long"), F.lit(0))
+    return F.timestamp_micros(F.unix_micros(F.to_timestamp(F.substring(name, 1, 14), BATCH_ID_FORMAT)) + micros)
 
 
 def archive_batches(landed: DataFrame, archive: str, stamp_column: str = "landed_at") -> None:
-    """Copy landed batches into the archive, one partition per day and batch.
+    """Copy landed batches into the archive, one partition per day, batch and revision.
 
-    ``archive_date`` is the UTC date of the batch stamp and ``batch_id`` the
-    stamp as ``yyyyMMddHHmmss``, so two batches on one day stay apart. A
-    landed batch never changes, so a batch already in the archive is skipped
-    rather than written twice; an empty input adds nothing. Nothing is ever
-    overwritten.
+    ``archive_date`` is the UTC date of the batch stamp and ``batch_id`` names
+    the stamp, so two batches on one day stay apart. A batch archived again
+    becomes a newer revision, and readers see only the newest: a corrected
+    batch replaces the old one, and nothing is overwritten. An empty input
+    adds nothing.
     """
-    spark = landed.sparkSession
     stamp = F.col(stamp_column).cast(TimestampType())
-    out = landed.withColumn("archive_date", F.to_date(stamp)).withColumn(
-        "batch_id", F.date_format(stamp, BATCH_ID_FORMAT)
+    out = landed.withColumns(
+        {"archive_date": F.to_date(stamp), "batch_id": batch_id(stamp), "revision": F.lit(time.time_ns())}
     ).drop(stamp_column)
-    done = archived_batch_ids(spark, archive)
-    if done:
-        # One row per archived batch: bounded by the run schedule.
-        known = spark.createDataFrame([(b,) for b in done], "batch_id string")
-        out = out.join(F.broadcast(known), "batch_id", "left_anti")
     # Rebalance by partition value: adaptive execution then writes about one
     # file per batch, splitting a large batch and packing small ones, instead
     # of one file per batch from every input task.
-    out = out.hint("rebalance", "archive_date", "batch_id")
     (
-        out.write.mode("append")
+        out.hint("rebalance", "archive_date", "batch_id")
+        .write.mode("append")
         .options(**JSON_OPTIONS)
-        .partitionBy("archive_date", "batch_id")
+        .partitionBy("archive_date", "batch_id", "revision")
         .json(archive)
     )
 
 
-def archive_landing(spark: SparkSession, landing: str, archive: str, schema: StructType, batch_at) -> bool:
-    """Archive the batch currently in a landing folder under its batch stamp.
+def archive_landing(spark: SparkSession, landing: str, archive: str, schema: StructType) -> bool:
+    """Archive the batch currently in a landing folder under the stamp it landed with.
 
-    Returns False (and writes nothing) when the landing folder is empty or
-    absent.
+    Returns False (and writes nothing) when nothing has landed there.
     """
-    try:
-        current = read_bronze(spark, landing, schema)
-        if current.isEmpty():
-            return False
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
-    archive_batches(current.withColumn("__batch", F.lit(batch_at).cast(TimestampType())), archive, "__batch")
+    found = latest_commit(spark, landing)
+    if found is None:
+        return False
+    current = read_bronze(spark, landing, schema)
+    if current.isEmpty():
+        return False
+    landed_at = datetime.fromisoformat(found["tag"]) if found["tag"] else found["committed_at"]
+    archive_batches(current.withColumn("__batch", F.lit(landed_at).cast(TimestampType())), archive, "__batch")
     return True
 
 
-def read_archive(spark: SparkSession, archive: str, schema: StructType) -> DataFrame:
-    """All archived batches with their ``archive_date`` and ``batch_id``."""
-    from pyspark.sql.types import DateType, StringType, StructField
+def _replaced_revisions(spark: SparkSession, archive: str) -> list[str]:
+    """``batch_id@revision`` of all but the newest revision per batch (one folder listing, no data read)."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{archive.rstrip('/')}/archive_date=*/batch_id=*/revision=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    revisions: dict[str, list[int]] = {}
+    for status in fs.globStatus(pattern) or []:
+        batch, revision = (part.split("=", 1)[1] for part in str(status.getPath().toString()).rsplit("/", 2)[1:])
+        revisions.setdefault(batch, []).append(int(revision))
+    return [f"{batch}@{old}" for batch, known in revisions.items() for old in sorted(known)[:-1]]
+
 
+def read_archive(spark: SparkSession, archive: str, schema: StructType) -> DataFrame:
+    """All archived batches, each in its newest revision, with their ``archive_date`` and ``batch_id``."""
     full = StructType(
         list(schema.fields)
-        + [StructField("archive_date", DateType(), True), StructField("batch_id", StringType(), True)]
+        + [
+            StructField("archive_date", DateType(), True),
+            StructField("batch_id", StringType(), True),
+            StructField("revision", LongType(), True),
+        ]
     )
-    return (
+    rows = (
         spark.read.schema(full)
         .option("mode", "FAILFAST")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .json(archive)
     )
+    replaced = _replaced_revisions(spark, archive)
+    if replaced:
+        # A condition on partition columns only: replaced revisions are not read.
+        rows = rows.where(~F.concat_ws("@", "batch_id", F.col("revision").cast("string")).isin(replaced))
+    return rows.drop("revision")

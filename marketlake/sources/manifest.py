@@ -28,12 +28,8 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).option("header", True).csv(path)
 
 
-def validate_manifest(manifest: DataFrame) -> DataFrame:
-    """Per manifest row: active flag, load kind, whether it is accepted, and why not.
-
-    The load type is compared lower-cased but untrimmed, so ' Incremental ' is
-    unknown.
-    """
+def _checked(manifest: DataFrame) -> DataFrame:
+    """Manifest rows with their load kind and ``reason``, which is null for accepted rows."""
     kind_text = F.lower(F.col("loadtype"))
     load_kind = (
         F.when(kind_text == F.lit("incremental"), F.lit(INCREMENTAL))
@@ -54,10 +50,25 @@ def validate_manifest(manifest: DataFrame) -> DataFrame:
         .when((F.col("load_kind") == F.lit(INCREMENTAL)) & F.col("watermark").isNull(), F.lit("incremental load without watermark column"))
         .otherwise(F.lit(None).cast(StringType()))
     )
-    return checked.select(
-        "tablename",
-        "active",
-        "load_kind",
-        reason.isNull().alias("accepted"),
-        reason.alias("reason"),
-    )
+    return checked.withColumn("reason", reason)
+
+
+def validate_manifest(manifest: DataFrame) -> DataFrame:
+    """Per manifest row: active flag, load kind, whether it is accepted, and why not.
+
+    The load type is compared lower-cased but untrimmed, so ' Incremental ' is
+    unknown.
+    """
+    accepted = F.col("reason").isNull().alias("accepted")
+    return _checked(manifest).select("tablename", "active", "load_kind", accepted, "reason")
+
+
+def accepted_loads(manifest: DataFrame) -> DataFrame:
+    """One row per table to load: load kind, lower-cased load type and watermark column.
+
+    A table that several accepted rows name is loaded once: in full if one of
+    them says so, else by the first watermark column in alphabetical order.
+    """
+    load = F.struct("load_kind", F.lower("loadtype").alias("load_type"), "watermark")
+    rows = _checked(manifest).where("reason is null and tablename is not null")
+    return rows.groupBy("tablename").agg(F.min(load).alias("load")).select("tablename", "load.*")

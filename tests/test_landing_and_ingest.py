@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from marketlake.plans.ingest import audit_path, events_path, ingest, landing_path
+from marketlake.plans.ingest import archive_path, audit_path, events_path, ingest, landing_path
 from marketlake.sources.audit import AUDIT_SCHEMA, latest_watermarks, read_audit, read_events
-from marketlake.sources.landing import archive_batches, land, read_archive, read_bronze
-from marketlake.sources.manifest import MANIFEST_SCHEMA, validate_manifest
+from marketlake.sources.landing import archive_batches, batch_stamp, land, read_archive, read_bronze
+from marketlake.sources.manifest import MANIFEST_SCHEMA, accepted_loads, read_manifest, validate_manifest
 from marketlake.sources.tables import latest_version
 
 SCHEMA = StructType(
@@ -81,14 +81,24 @@ def test_archive_keeps_batches_apart_and_replaces_on_rearchive(spark):
     s = StructType(SCHEMA.fields + [StructField("landed_at", TimestampType())])
     t1 = datetime(2024, 1, 2, 5, 0, tzinfo=UTC)
     t2 = datetime(2024, 1, 2, 17, 30, tzinfo=UTC)
-    df = spark.createDataFrame([("a", 1, "x", None, t1), ("a", 1, "x", None, t1), ("b", 2, None, None, t2)], s)
+    soon = t2.replace(microsecond=40)
+    df = spark.createDataFrame(
+        [("a", 1, "x", None, t1), ("a", 1, "x", None, t1), ("b", 2, None, None, t2), ("d", 4, None, None, soon)], s
+    )
     path = fresh() + "/archive"
     archive_batches(df, path)
-    archive_batches(df.where(F.col("landed_at") == F.lit(t1)), path)
-    back = read_archive(spark, path, SCHEMA)
-    got = sorted((r.id, str(r.archive_date), r.batch_id) for r in back.collect())
-    assert got == [("a", "2024-01-02", "20240102050000"), ("a", "2024-01-02", "20240102050000"),
-                   ("b", "2024-01-02", "20240102173000")]
+
+    def archived():
+        rows = read_archive(spark, path, SCHEMA).withColumn("stamp", batch_stamp(F.col("batch_id"))).collect()
+        assert {str(r.archive_date) for r in rows} == {"2024-01-02"}
+        return sorted((r.id, r.batch_id, _utc(r.stamp)) for r in rows)
+
+    later = [("b", "20240102173000", t2), ("d", "20240102173000000040", soon)]
+    assert archived() == [("a", "20240102050000", t1)] * 2 + later
+    archive_batches(spark.createDataFrame([("c", 3, "corrected", None, t1)], s), path)
+    assert archived() == later[:1] + [("c", "20240102050000", t1)] + later[1:]
+    archive_batches(df.limit(0), path)
+    assert len(archived()) == 3
 
 
 def test_latest_watermarks(spark):
@@ -181,3 +191,34 @@ def test_empty_incremental_batch_keeps_watermark(spark):
     result = ingest(spark, manifest, lambda _: src, fresh() + "/lake", datetime(2024, 6, 2, tzinfo=UTC), prior_audit=prior)
     (row,) = result.audit.collect()
     assert (row.record_count, _utc(row.high_watermark), row.status) == (0, w, "success")
+
+
+def test_manifest_file_and_tables_listed_twice(spark):
+    path = fresh() + "/manifest.csv"
+    with open(path, "w") as fh:
+        fh.write("database,datasource,tablename,loadtype,watermark,is_active,targetpath\n")
+        fh.write("db,s,a,Incremental,updated_at,1,x\ndb,s,a,Incremental,updated_at,1,x\ndb,s,a,snapshot,,1,x\n")
+        fh.write("db,s,b,Incremental,updated_at,1,x\ndb,s,b,Full Load,,1,x\ndb,s,c,Full Load,,0,x\n")
+    loads = {tuple(r) for r in accepted_loads(read_manifest(spark, path)).collect()}
+    assert loads == {("a", "incremental", "incremental", "updated_at"), ("b", "full", "full load", None)}
+
+
+def test_stopped_run_is_completed_and_batches_are_archived_under_their_stamp(spark):
+    src = spark.createDataFrame([("x", 1, None, datetime(2024, 6, 1, tzinfo=UTC))], SCHEMA)
+    manifest = manifest_df(spark, [(name, "Full Load", None, "1") for name in "abc"])
+    lake, now, next_day = fresh() + "/lake", datetime(2024, 6, 2, 5, 0, tzinfo=UTC), datetime(2024, 6, 3, 5, 0, tzinfo=UTC)
+
+    def stopped(name):
+        if name == "b":
+            raise KeyboardInterrupt
+        return src
+
+    with pytest.raises(KeyboardInterrupt):
+        ingest(spark, manifest, stopped, lake, now, parallelism=1)
+    assert ("a", "success") in {(r.tablename, r.status) for r in read_audit(spark, audit_path(lake)).collect()}
+    ingest(spark, manifest, lambda _: src, lake, now)
+    assert sorted((r.tablename, r.status) for r in read_audit(spark, audit_path(lake)).collect()) == [(n, "success") for n in "abc"]
+    # The batch counts as landed at its run time, whatever became of it later.
+    ingest(spark, manifest, lambda _: src, lake, next_day, write_audit=False)
+    ingest(spark, manifest, lambda _: src, lake, next_day.replace(day=4))
+    assert {r.batch_id for r in read_archive(spark, archive_path(lake, "a"), SCHEMA).collect()} == {"20240602050000", "20240603050000"}

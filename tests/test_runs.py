@@ -43,6 +43,6 @@ def test_failed_silver_table_keeps_previous_version(spark, tiny_dir):
 
     again = Broken(spark, tiny_dir, out=out)
     written2, errors2 = pipeline.silver_stage(again)
-    assert set(errors2) == {"silver_orders"}
+    assert set(errors2) == {"silver_orders"} and len(written2) == 9
     kept = again.read("silver_orders", specs.ORDERS.silver_schema())
     assert rows(kept, kept.columns) == before
