@@ -37,6 +37,8 @@ from marketlake.operators.components import connected_components
 
 #: Slots in which shingles are counted for the global order: the counts need a megabyte at any corpus size.
 SLOTS = 1 << 17
+#: Preceding lists of a node that each of its list entries names, to tell pairs that met before.
+EARLIER_LISTS = 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -257,11 +259,14 @@ def link_groups(docs: DataFrame, similarity: Similarity = Similarity(), text: st
 
     placed = lists.select("key", "node").join(groups, "node")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = placed.join(mixed.select("key"), "key", "left_semi").join(looks, "node")
-    apart = staged(apart, "mixed-lists")
+    before = Window.partitionBy("node").orderBy("key").rowsBetween(-EARLIER_LISTS, -1)
+    apart = placed.join(mixed.select("key"), "key", "left_semi").withColumn("earlier", F.collect_list("key").over(before))
+    apart = staged(apart.join(looks, "node"), "mixed-lists")
     left = apart.select(*[F.col(c).alias(f"l_{c}") for c in apart.columns])
     right = apart.select(*[F.col(c).alias(f"r_{c}") for c in apart.columns])
     unlike = (F.col("l_key") == F.col("r_key")) & (F.col("l_component") < F.col("r_component"))
+    # Similar nodes share many lists. The first of them has no shared one before it, so every pair is met at least once.
+    unlike &= ~F.arrays_overlap("l_earlier", "r_earlier")
     second = staged(
         left.join(right, unlike & _may_fit(similarity.percent, "l_", "r_"))
         .select(F.least("l_node", "r_node").alias("a"), F.greatest("l_node", "r_node").alias("b"))
