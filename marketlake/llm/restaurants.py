@@ -4,37 +4,41 @@ In a Pitman-Yor restaurant each token is a customer who joins a table serving
 the same dish or opens a new one; every new table is a customer of the parent
 restaurant. Rare events so borrow strength from more general contexts.
 
-The model has two parts, which together give every text a probability:
-
-* Frequent words (a fixed share of all tokens, so their number is bounded), the
-  end of a text and one symbol for all other words form a sequence. Each symbol
-  has a restaurant for what follows it; all share one parent.
-* Which other word it is comes from one more restaurant. Its parent gives every
-  known word and "unknown" the same probability, so texts with unseen words can
-  be compared by perplexity.
-
-Tables are sampled by Gibbs sweeps and predictive probabilities are averaged
-over the sweeps. All counts cover the whole corpus and stay in Spark tables,
-but for those whose number the shares above bound.
+Every word, and the end of a text, has a restaurant for what follows it. Their
+common parent is the restaurant of all words, whose own parent gives every known
+word and "unknown" the same probability, so texts with unseen words can be
+compared by perplexity.
+
+Tables are sampled by Gibbs sweeps over both levels: each sweep seats the
+customers by the tables that the last one opened. What the later sweeps agree on
+is averaged. All counts cover the whole corpus and stay in Spark tables; only
+words above a fixed share of all tokens, whose number is so bounded, are also
+looked up without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import staged, word_hashes
+from marketlake.llm.common import MULTIPLIER, staged, word_hashes
 
-#: Share of the training tokens that makes a word a context of its own (so at most 1,000 of them),
-#: and one that is looked up without a join (at most a million).
-CONTEXT_SHARE, COMMON_SHARE = 1e-3, 1e-6
+#: Share of the training tokens from which a word is looked up without a shuffle (so at most a million).
+COMMON_SHARE = 1e-6
 DISCOUNT, STRENGTH = 0.75, 1.0
 SWEEPS, KEPT = 8, 5
+#: Key of the end of a text, which is also what stands before its first word.
+END = 0
+#: The shuffle files of a finished step are not read again.
+RELEASED = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+#: Seating takes short rows, so many fit a batch.
+SEATING = RELEASED | {"spark.sql.execution.arrow.maxRecordsPerBatch": "100000"}
 
 
 def seat(customers: np.ndarray, fresh: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -56,51 +60,109 @@ def seat(customers: np.ndarray, fresh: np.ndarray, rng: np.random.Generator) ->
     return tables
 
 
-def follow_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Averaged predictive probability of each column after each row, from how often it followed."""
-    size, rng = len(counts), np.random.default_rng(3)
-    total = np.zeros(counts.shape)
-    tables = (counts > 0).astype(np.int64)
-    parent = np.full(size, 1 / size)
-    for sweep in range(SWEEPS):
-        fresh = (STRENGTH + DISCOUNT * tables.sum(axis=1, keepdims=True)) * parent
-        tables = seat(counts.ravel(), fresh.ravel(), rng).reshape(counts.shape)
-        sent = tables.sum(axis=0)
-        above = seat(sent, np.full(size, (STRENGTH + DISCOUNT * (sent > 0).sum()) / size), rng)
-        parent = (sent - DISCOUNT * above + (STRENGTH + DISCOUNT * above.sum()) / size) / (STRENGTH + sent.sum())
-        if sweep >= SWEEPS - KEPT:
-            fresh = (STRENGTH + DISCOUNT * tables.sum(axis=1, keepdims=True)) * parent
-            total += (counts - DISCOUNT * tables + fresh) / (STRENGTH + counts.sum(axis=1, keepdims=True))
-    return total / KEPT
-
-
-def _pair_counts(texts: DataFrame, pairs, size: int) -> np.ndarray:
-    """Sum over all texts of how often ``pairs(text)`` has each code below ``size`` squared."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for text in batch["_bytes"]:
-                codes, n = np.unique(pairs(text), return_counts=True)
-                total[codes] += n
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"code": used, "n": total[used]})
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def _seater(draws: int, seed: int):
+    """Column function of (key, customers, weight of a new table): tables opened, averaged over ``draws``."""
+
+    @F.pandas_udf("double")
+    def run(key: pd.Series, customers: pd.Series, fresh: pd.Series) -> pd.Series:
+        rng = np.random.default_rng([seed, *key.to_numpy(np.int64)[:1].view(np.uint64).tolist()])
+        n, weight = customers.to_numpy(np.int64), fresh.to_numpy(float)
+        return pd.Series(np.mean([seat(n, weight, rng) for _ in range(draws)], axis=0))
+
+    return run
+
+
+def _attach(pairs: DataFrame, words: DataFrame, common: Column) -> DataFrame:
+    """Add ``followed`` and ``opened`` of the word before and ``parent`` of the word itself to every pair."""
+    before = words.select(F.col("key").alias("before"), "followed", "opened", common.alias("common"))
+    word = words.select(F.col("key").alias("word"), "parent", common.alias("common"))
+    tried = pairs.join(F.broadcast(before.where("common").drop("common")), "before", "left")
+    tried = tried.join(F.broadcast(word.where("common").drop("common")), "word", "left")
+    found = F.col("opened").isNotNull() & F.col("parent").isNotNull()
+    others = tried.where(~found).select(*pairs.columns)
+    return tried.where(found).unionByName(others.join(before.drop("common"), "before").join(word.drop("common"), "word"))
 
-    found = texts.mapInPandas(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(size * size, np.int64)
-    out[found["code"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    return out.reshape(size, size)
+
+def follow_scores(pairs: DataFrame) -> DataFrame:
+    """(before, word, score) for every pair: log10 of the probability of the word after the one before.
+
+    ``pairs`` has each pair of keys once, with the number ``n`` of times it was
+    learned, which is 0 for pairs that are only asked for. A pair learned once
+    has one table in any seating, so sweeps visit the others.
+    """
+    alone, some = (F.col("n") == 1).cast("long"), (F.col("n") > 0).cast("long")
+    none = F.lit(0).cast("long")
+    sides = F.array(
+        F.struct(F.col("before").alias("key"), none.alias("n"), F.col("n").alias("followed"), none.alias("sent_once"),
+                 alone.alias("opened_once"), some.alias("opened")),
+        F.struct(F.col("word").alias("key"), F.col("n").alias("n"), none.alias("followed"), alone.alias("sent_once"),
+                 none.alias("opened_once"), none.alias("opened")),
+    )
+    sums = ("n", "followed", "sent_once", "opened_once", "opened")
+    fixed = ("key", "n", "followed", "sent_once", "opened_once")
+    words = staged(pairs.select(F.inline(sides)).groupBy("key").agg(*[F.sum(c).alias(c) for c in sums]), "words")
+    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    common = F.greatest("n", "followed") >= max(1.0, COMMON_SHARE * tokens)
+    repeated = staged(pairs.where("n > 1"), "repeated")
+    fresh = (STRENGTH + DISCOUNT * F.col("opened")) * F.col("parent")
+    zero = F.lit(0.0)
+    state = words.select(*fixed, F.col("opened").cast("double").alias("opened"), F.lit(1 / (distinct + 1)).alias("parent"),
+                         zero.alias("all_opened"), zero.alias("all_parent"))
+    top = float(distinct)
+    for sweep in range(SWEEPS):
+        seated = _attach(repeated, state, common).select("before", "word", _seater(1, 2 * sweep)("word", "n", fresh).alias("tables"))
+        moved = seated.select(F.inline(F.array(
+            F.struct(F.col("before").alias("key"), F.col("tables").alias("more_opened"), zero.alias("more_sent")),
+            F.struct(F.col("word").alias("key"), zero.alias("more_opened"), F.col("tables").alias("more_sent")),
+        ))).groupBy("key").agg(F.sum("more_opened").alias("more_opened"), F.sum("more_sent").alias("more_sent"))
+        sent = F.col("sent_once") + F.coalesce("more_sent", zero)
+        weight = F.lit((STRENGTH + DISCOUNT * top) / (distinct + 1))
+        opened = staged(
+            state.join(moved, "key", "left")
+            .select(*fixed, "all_opened", "all_parent", (F.col("opened_once") + F.coalesce("more_opened", zero)).alias("opened"), sent.alias("sent"))
+            .withColumn("above", _seater(1, 2 * sweep + 1)("key", "sent", weight)),
+            "sweep",
+        )
+        customers, top = opened.agg(F.coalesce(F.sum("sent"), zero), F.coalesce(F.sum("above"), zero)).first()
+        parent = (F.col("sent") - DISCOUNT * F.col("above") + (STRENGTH + DISCOUNT * top) / (distinct + 1)) / (STRENGTH + customers)
+        kept = float(sweep >= SWEEPS - KEPT)
+        state = opened.withColumn("parent", parent).select(
+            *fixed, "opened", "parent",
+            (F.col("all_opened") + kept * F.col("opened")).alias("all_opened"),
+            (F.col("all_parent") + kept * F.col("parent")).alias("all_parent"),
+        )
+    mean = state.select(*fixed, (F.col("all_opened") / KEPT).alias("opened"), (F.col("all_parent") / KEPT).alias("parent"))
+    tables = _seater(KEPT, 2 * SWEEPS)("word", "n", fresh).alias("tables")
+    seated = staged(_attach(repeated, mean, common).select("before", "word", "n", tables), "seated")
+    # The tables of a context are counted in this last seating, so that its probabilities add up to one.
+    more = seated.groupBy(F.col("before").alias("key")).agg(F.sum("tables").alias("more"))
+    final = staged(
+        mean.join(more, "key", "left").select("key", "n", "followed", "parent", (F.col("opened_once") + F.coalesce("more", zero)).alias("opened")),
+        "restaurants",
+    )
+    every = pairs.where("n < 2").select("before", "word", "n", F.col("n").cast("double").alias("tables")).unionByName(seated)
+    share = (F.col("n") - DISCOUNT * F.col("tables") + fresh) / (STRENGTH + F.col("followed"))
+    return _attach(every, final, common).select("before", "word", F.log10(share).alias("score"))
 
 
 @dataclass
 class Common:
-    """What is known of the common words, sorted by key, and the probabilities between symbols."""
+    """Counts of the common words, sorted by key."""
 
     keys: np.ndarray
     counts: np.ndarray
-    scores: np.ndarray
-    symbols: np.ndarray
-    follow: np.ndarray
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Place of each word among the common ones, or -1."""
@@ -109,10 +171,30 @@ class Common:
         at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
         return np.where(self.keys[at] == hashes, at, -1)
 
-    def sequence(self, found: np.ndarray) -> np.ndarray:
-        """Symbols of a text between two ends: 0 is the end, 1 any word without a context of its own."""
-        inner = np.where(found >= 0, self.symbols[found] if len(self.symbols) else 1, 1)
-        return np.concatenate([[0], inner, [0]]).astype(np.int64)
+
+def _neighbours(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(before, word) of every token of some texts, ends included, and the number of tokens of each text."""
+    end = np.full(1, END, np.uint64)
+    hashes = [word_hashes(data) for data in texts]
+    before = np.concatenate([end[:0], *[part for h in hashes for part in (end, h)]])
+    word = np.concatenate([end[:0], *[part for h in hashes for part in (h, end)]])
+    return before, word, np.array([len(h) + 1 for h in hashes], np.int64)
+
+
+def _count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        before, word, sizes = _neighbours(batch["_bytes"])
+        learned = np.repeat(batch["learn"].to_numpy(np.int64), sizes)
+        _, first, place = np.unique(before * np.uint64(MULTIPLIER) + (word ^ (word >> np.uint64(29))), return_index=True, return_inverse=True)
+        n = np.bincount(place, learned, len(first)).astype(np.int64)
+        yield pd.DataFrame({"before": before[first].view(np.int64), "word": word[first].view(np.int64), "n": n})
+
+
+def _list_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        before, word, sizes = _neighbours(batch["_bytes"])
+        keys = np.repeat(batch["text_key"].to_numpy(np.int64), sizes)
+        yield pd.DataFrame({"text_key": keys, "before": before.view(np.int64), "word": word.view(np.int64)})
 
 
 def score_texts(docs: DataFrame, learn: str, text: str = "text") -> DataFrame:
@@ -126,90 +208,54 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text") -> DataFrame:
     whole = F.coalesce(F.col(text), F.lit("")).cast("binary")
     keyed = docs.withColumn("text_key", F.xxhash64(whole))
     texts = keyed.select("text_key", whole.alias("_bytes"), F.col(learn).alias("learn"))
-    train = texts.where("learn").select("_bytes")
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            hashes = [word_hashes(data) for data in batch["_bytes"]]
-            learned = np.repeat(batch["learn"].to_numpy(np.int64), [len(h) for h in hashes])
-            found, place = np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]), return_inverse=True)
-            n = np.bincount(place, learned, len(found)).astype(np.int64)
-            yield pd.DataFrame({"key": found.view(np.int64), "n": n})
-
-    words = staged(
-        texts.select("_bytes", "learn").mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")),
-        "words",
-    )
-    ends = train.count()
-    sizes = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tokens, distinct = sizes[0] + ends, sizes[1] + (ends > 0)
-    frequent = F.col("n") >= max(1.0, CONTEXT_SHARE * tokens)
-    others = words.where(~frequent & (F.col("n") > 0)).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    fresh = (STRENGTH + DISCOUNT * others[1]) / (distinct + 1)
-
-    @F.pandas_udf("double")
-    def tables(n: pd.Series) -> pd.Series:
-        rng, weight = np.random.default_rng(5), np.full(len(n), fresh)
-        return pd.Series(np.mean([seat(n.to_numpy(), weight, rng) for _ in range(KEPT)], axis=0))
-
-    seated = staged(words.withColumn("tables", F.when(frequent, 0.0).otherwise(tables("n"))), "seated")
-    opened = seated.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
-    own = F.col("n") - DISCOUNT * F.col("tables") + (STRENGTH + DISCOUNT * opened) / (distinct + 1)
-    scored = seated.select(
-        "key", "n", frequent.alias("frequent"), F.when(frequent, 0.0).otherwise(F.log10(own / (STRENGTH + others[0]))).alias("score")
-    )
-    known = scored.where(F.col("n") >= max(1.0, COMMON_SHARE * tokens)).toPandas()
+    spark = docs.sparkSession
+    counted = texts.select("_bytes", "learn").mapInPandas(_count_pairs, "before long, word long, n long")
+    with _settings(spark, RELEASED):
+        pairs = staged(counted.groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
+    words = staged(pairs.groupBy(F.col("word").alias("key")).agg(F.sum("n").alias("n")), "counts")
+    tokens, distinct, ends = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.coalesce(F.sum(F.when(F.col("key") == END, F.col("n"))), F.lit(0))
+    ).first()
+    known = words.where(F.col("n") >= max(1.0, COMMON_SHARE * tokens)).toPandas()
     known["key"] = known["key"].to_numpy(np.int64).view(np.uint64)
     known = known.sort_values("key")
-    flags = known["frequent"].to_numpy(bool)
-    symbols = np.where(flags, np.cumsum(flags) + 1, 1)
-    common = Common(known["key"].to_numpy(), known["n"].to_numpy(), known["score"].to_numpy(), symbols, np.empty(0))
-    size = int(flags.sum()) + 2
-    context = docs.sparkSession.sparkContext
-
-    lookup = context.broadcast(common)
-
-    def neighbours(data: bytes) -> np.ndarray:
-        symbols = lookup.value.sequence(lookup.value.find(word_hashes(data)))
-        return symbols[:-1] * size + symbols[1:]
-
-    follow = np.log10(follow_probabilities(_pair_counts(train, neighbours, size)))
-    model = context.broadcast(Common(common.keys, common.counts, common.scores, symbols, follow))
+    model = spark.sparkContext.broadcast(Common(known["key"].to_numpy(), known["n"].to_numpy()))
     rate = float(tokens + 0.5 * (distinct + 1))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         m = model.value
         for batch in batches:
             rows = []
             for key, data in zip(batch["text_key"], batch["_bytes"]):
                 hashes = word_hashes(data)
                 found = m.find(hashes)
-                sequence, hits = m.sequence(found), found[found >= 0]
+                hits = found[found >= 0]
                 base = np.log10((m.counts[hits] + 0.5) / rate).sum() + np.log10((ends + 0.5) / rate)
-                total = m.follow[sequence[:-1], sequence[1:]].sum() + m.scores[hits].sum()
-                rows.append((key, len(hashes) + 1, len(hits) + (ends > 0), base, total, hashes[found < 0].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["text_key", "n_tokens", "n_known", "base_score", "score", "rare"])
+                rows.append((key, len(hashes) + 1, len(hits) + (ends > 0), base, hashes[found < 0].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["text_key", "n_tokens", "n_known", "base_score", "rare"])
 
-    schema = "text_key long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    direct = staged(texts.select("text_key", "_bytes").mapInPandas(score, schema), "direct")
+    schema = "text_key long, n_tokens long, n_known long, base_score double, rare array<long>"
+    direct = staged(texts.select("text_key", "_bytes").mapInPandas(count, schema), "direct")
     rare = (
         direct.select("text_key", F.explode("rare").alias("key"))
-        .join(scored, "key")
+        .join(words, "key")
         .groupBy("text_key")
-        .agg(
-            F.sum((F.col("n") > 0).cast("long")).alias("more_known"),
-            F.sum(F.log10((F.col("n") + 0.5) / rate)).alias("more_base"),
-            F.sum("score").alias("more_score"),
-        )
+        .agg(F.sum((F.col("n") > 0).cast("long")).alias("more_known"), F.sum(F.log10((F.col("n") + 0.5) / rate)).alias("more_base"))
     )
+    pair = F.xxhash64("before", "word").alias("pair")
+    asked = texts.select("text_key", "_bytes").mapInPandas(_list_pairs, "text_key long, before long, word long").select("text_key", pair)
+    with _settings(spark, SEATING):
+        follow = follow_scores(pairs).select(pair, "score")
+    with _settings(spark, RELEASED):
+        follows = staged(asked.join(follow, "pair").groupBy("text_key").agg(F.sum("score").alias("score")), "follows")
     # Copies of a text add the same amounts, so their sums are divided by the number of copies.
-    plain = direct.groupBy("text_key").agg(F.count("*").alias("copies"), *[F.max(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
-    result = plain.join(rare, "text_key", "left").select(
+    plain = direct.groupBy("text_key").agg(F.count("*").alias("copies"), *[F.max(c).alias(c) for c in ("n_tokens", "n_known", "base_score")])
+    result = plain.join(follows, "text_key").join(rare, "text_key", "left").select(
         "text_key", "n_tokens",
         (F.col("n_known") + F.coalesce(F.col("more_known") / F.col("copies"), F.lit(0))).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce(F.col("more_base") / F.col("copies"), F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce(F.col("more_score") / F.col("copies"), F.lit(0.0))).alias("score"),
+        (F.col("score") / F.col("copies")).alias("score"),
     )
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     return keyed.drop(*added).join(result, "text_key").drop("text_key")

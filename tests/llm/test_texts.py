@@ -142,8 +142,20 @@ def test_base_scores_equal_word_counts_and_the_model_is_a_distribution(spark):
         assert row.score < 0
     import numpy as np
 
-    follow = restaurants.follow_probabilities(np.random.default_rng(1).poisson(2, (30, 30)))
-    assert np.allclose(follow.sum(axis=1), 1)
+    counts = np.random.default_rng(1).poisson(2, (30, 31))
+    counts[:, 30] = 0  # a word that was never learned
+    pairs = spark.createDataFrame([(u, w, int(n)) for (u, w), n in np.ndenumerate(counts)], "before long, word long, n long")
+    follow = restaurants.follow_scores(pairs).groupBy("before").agg(F.sum(F.pow(F.lit(10.0), "score")).alias("total")).collect()
+    assert len(follow) == 30 and np.allclose([r.total for r in follow], 1)
+
+
+def test_a_rare_word_is_a_context_of_its_own(spark):
+    # Made-up texts: "zig" and "zag" are far below a thousandth of all tokens.
+    learned = ["filler words " * 2000] * 4 + ["zig one", "zag two"] * 3
+    texts = [(t, True) for t in learned] + [("zig one ", False), ("zig two ", False)]
+    rows = restaurants.score_texts(spark.createDataFrame(texts, "text string, learn boolean"), "learn").collect()
+    scores = {r.text: r.score for r in rows}
+    assert scores["zig one "] > scores["zig two "] + 0.5
 
 
 def test_phrase_fingerprints_compare_the_next_document(spark):
