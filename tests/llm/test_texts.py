@@ -158,6 +158,15 @@ def test_a_rare_word_is_a_context_of_its_own(spark):
     assert scores["zig one "] > scores["zig two "] + 0.5
 
 
+def test_a_word_seen_in_many_places_is_likelier_in_a_new_one(spark):
+    # Made-up texts: both words are learned 40 times, one of them always after the same word.
+    learned = ["filler words " * 15000] * 2 + [f"w{i} spread" for i in range(40)] + ["glue stuck"] * 40
+    texts = [(t, True) for t in learned] + [("new spread", False), ("new stuck", False)]
+    rows = restaurants.score_texts(spark.createDataFrame(texts, "text string, learn boolean"), "learn").collect()
+    scores = {r.text: r.score for r in rows}
+    assert scores["new spread"] > scores["new stuck"] + 0.5
+
+
 def test_phrase_fingerprints_compare_the_next_document(spark):
     texts = ODD + ["some longer text to cut in two " * 5]
     assert phrases.phrases("aababc") == ["a", "ab", "abc"]
