@@ -15,6 +15,7 @@ is far more frequent in toxic documents than in others.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -49,7 +50,20 @@ LOOK_ALIKES = dict(zip(
     "aeopcyxijsdghkmtbhabeiknoptuxoieastas",
     strict=True,
 ))
-FOLD = str.maketrans({c: " " for c in map(chr, range(128)) if not c.isalnum()} | LOOK_ALIKES)
+# Signs without a width that stand inside words: the soft hyphen and the two joiners.
+INSIDE_WORDS = "\u00ad\u200c\u200d"
+
+
+class Fold(dict):
+    """Translation table that is filled as characters occur: all but letters, marks and numbers become a space."""
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        self[code] = char if unicodedata.category(char)[0] in "LMN" or char in INSIDE_WORDS else " "
+        return self[code]
+
+
+FOLD = Fold(str.maketrans(LOOK_ALIKES))
 
 
 def fold_text(text: str | None) -> str:

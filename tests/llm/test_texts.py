@@ -129,6 +129,14 @@ def test_toxic_terms_are_learned_folded_and_excused(spark):
     assert all(scored[t].predicted == 0 for t in ODD)
 
 
+def test_toxic_terms_are_found_after_any_sign(spark):
+    # Made-up insults after signs outside ASCII.
+    texts = ["¡Idiota!", "“idiot”", "so—idiot", "you\u00a0idiot", "\u200fidiot"]
+    lexicon = toxicity.Lexicon((("idiot", 4.0),))
+    assert [toxicity.match(lexicon, t)[1] for t in texts] == [["idiot"]] * len(texts)
+    assert toxicity.fold_text("हिन्दी") == " हिन्दी"
+
+
 def test_base_scores_equal_word_counts_and_the_model_is_a_distribution(spark):
     texts = ODD + ["The cat sat", "the dog sat", "a cat ran"] * 5 + ["unseen words"]
     docs = spark.createDataFrame([(i, t, i % 4 != 1) for i, t in enumerate(texts)], "doc_id long, text string, learn boolean")
