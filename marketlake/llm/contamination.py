@@ -33,9 +33,8 @@ OVERLAPS = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 
 
 def folded(text: str) -> str:
-    """Lower case, unless that changes the number of characters."""
-    lower = text.lower()
-    return lower if len(lower) == len(text) else text
+    """Lower case with as many characters: the only letter whose lower case is longer stays as it is."""
+    return "İ".join(part.lower() for part in text.split("İ"))
 
 
 def characters(text: str) -> np.ndarray:

@@ -120,6 +120,12 @@ def test_benchmark_items_are_found_within_the_edit_budget(spark):
     }
 
 
+def test_capitals_are_no_edits_beside_a_letter_with_a_longer_lower_case():
+    item = "The quick brown fox jumps over the lazy dog while seven wizards quietly brew some tea."
+    block = contamination.Block([7], [contamination.folded(item)])
+    assert contamination.search(block, ["İ " + item.upper()]) == [[(7, 2, 2 + len(item), 0)]]
+
+
 def test_toxic_terms_are_learned_folded_and_excused(spark):
     rows = [(f"plain words {i} here", 0) for i in range(60)] + [(f"plain blorgish{i % 3} words {i}", 1) for i in range(30)]
     lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
