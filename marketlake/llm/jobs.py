@@ -7,10 +7,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import contamination, disclosure, language, phrases, pieces, repeats, restaurants, shingles, toxicity
+from marketlake.llm import (
+    byte_pairs,
+    contamination,
+    disclosure,
+    language,
+    phrases,
+    pieces,
+    repeats,
+    restaurants,
+    runs,
+    shingles,
+    spellings,
+    toxicity,
+)
 from marketlake.llm.common import fold, read_documents, staged
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def piece_model() -> str:
@@ -112,3 +126,37 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is removed as strings of 400 bytes that occur elsewhere, and a digest of the rest."""
     cleaned = repeats.remove_repeats(read_documents(spark, folder).select("doc_id", "text"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count and digests of the byte-pair ids and of the decoded bytes, per document."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_PAIR_RANKS)
+    coded = byte_pairs.encode_and_decode(read_documents(spark, folder).select("doc_id", "text"), ranks)
+    return coded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words per document: their number, the one with most repetitions, and digests of all and of the collapsed text."""
+    found = runs.collapse_runs(docs.select("doc_id", "text"))
+    best = F.expr("array_max(transform(runs, r -> struct(r.length / r.period as exponent, -r.start as start, -r.period as period, r.length as length)))")
+    listed = F.expr("array_join(transform(runs, r -> concat(concat_ws(',', r.start, r.length, r.period), '\n')), '')")
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.start")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2(F.encode("collapsed_text", "UTF-8"), 256).alias("collapsed_sha256"),
+    )
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Words of the documents with the number of words one letter apart and the form and root they are variants of."""
+    return spellings.group_spellings(docs).select("word", "form", "root", "n", "n_near", "form_n")
