@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from marketlake import specs
+from marketlake.plans import standing
 from marketlake.plans.catalog import MART_NAMES, Warehouse
+from marketlake.plans.ingest import ingest, landing_path
 from marketlake.plans.silver import refresh_silver
 from marketlake.sources import audit as audit_io
 from marketlake.sources.landing import land, read_bronze
@@ -221,41 +223,74 @@ def daily_refresh(
     now: datetime,
     prior_audit: DataFrame | None = None,
 ) -> dict:
-    """The scheduled daily run: extract, land, bronze, silver, audit, gold.
+    """The scheduled daily run on a standing warehouse: extract, land, merge, audit, publish.
 
     ``source(tablename)`` returns a source table (a JDBC read in production).
     The extract run lands each accepted table without auditing it; each
-    table that loaded is then read back as typed bronze, stamped with the
-    run time and merged into its silver table, and only after that write is
-    its audit row appended. A table whose extract or merge failed is audited
-    as failed and keeps its previous silver version, and the marts are
-    rebuilt from whatever silver versions are current. Returns the written
-    tables by name plus ``failed`` (table names) and ``errors``.
+    table that loaded is then read back as typed bronze and merged, as one batch
+    at the run time, into the key buckets that it touches. Its audit row follows
+    as soon as that write ends. A table whose extract or merge failed is audited
+    as failed and keeps its silver content, and the marts are rebuilt from
+    whatever silver holds. A run repeated at the same time skips tables that it
+    has loaded; if none is left, the marts stay as they are. Returns all tables
+    by name plus ``failed`` (source table names) and ``errors``.
     """
-    from marketlake.plans.ingest import ingest, landing_path
-
     result = ingest(spark, manifest, source, lake, now, prior_audit=prior_audit, write_audit=False)
-    audit_rows = {r["tablename"]: r for r in result.audit.collect()}
-    wh = Warehouse(spark, lake, out=f"{lake}/tables")
+    landed = result.audit.collect()
     errors = dict(result.errors)
-    written: dict[str, DataFrame] = {}
-    for spec in specs.ALL_SPECS:
-        row = audit_rows.get(spec.source)
-        current = keep_silver(wh, spec)
-        if row is None or row["status"] != audit_io.SUCCESS:
-            continue
-        try:
-            bronze = read_bronze(spark, landing_path(lake, spec.source), spec.schema).withColumn(
-                "landed_at", F.lit(now).cast(TimestampType())
-            )
-            written[spec.silver_name] = write_silver(wh, spec, refresh_silver(spec, current, bronze))
-            audit_io.append_audit(spark.createDataFrame([tuple(row)], audit_io.AUDIT_SCHEMA), f"{lake}/audit")
-        except Exception as err:
-            errors[spec.source] = f"{type(err).__name__}: {err}"
-            failed = (row["tablename"], row["load_type"], None, now, audit_io.FAILED, None)
-            audit_io.append_audit(spark.createDataFrame([failed], audit_io.AUDIT_SCHEMA), f"{lake}/audit")
-    for name, err in result.errors.items():
-        row = audit_rows[name]
+
+    def merge(row) -> None:
+        name = row["tablename"]
+        if row["status"] == audit_io.SUCCESS:
+            try:
+                spec = specs.BY_SOURCE[name]
+                bronze = read_bronze(spark, landing_path(lake, name), spec.schema)
+                if spec.strategy == specs.SNAPSHOT:
+                    write_version(refresh_silver(spec, None, bronze), standing.silver_root(lake, spec))
+                else:
+                    stamped = bronze.withColumn("landed_at", F.lit(now).cast(TimestampType()))
+                    standing.merge_silver(spark, standing.silver_root(lake, spec), spec, stamped)
+            except Exception as err:
+                log.error("%s keeps its silver content: %s", name, err)
+                errors[name] = f"{type(err).__name__}: {err}"
+                row = (name, row["load_type"], None, now, audit_io.FAILED, None)
+                audit_io.append_events(audit_io.audit_events(spark.createDataFrame([row], audit_io.AUDIT_SCHEMA)), f"{lake}/events")
         audit_io.append_audit(spark.createDataFrame([tuple(row)], audit_io.AUDIT_SCHEMA), f"{lake}/audit")
-    written.update(gold_stage(wh))
-    return {"tables": written, "failed": sorted(errors), "errors": errors}
+
+    with ThreadPoolExecutor(PARALLEL_TABLES) as pool:
+        list(pool.map(merge, landed))
+    wh = standing_warehouse(spark, lake)
+    marts = {name: wh.read(name) for name in MART_NAMES}
+    if landed or None in marts.values():
+        marts = gold_stage(wh)
+    tables = {spec.silver_name: wh.silver(spec.name) for spec in specs.ALL_SPECS}
+    return {"tables": tables | marts, "failed": sorted(errors), "errors": errors}
+
+
+def standing_warehouse(spark: SparkSession, lake: str) -> Warehouse:
+    """The warehouse whose silver tables are those stored below ``lake``."""
+    wh = Warehouse(spark, lake, out=f"{lake}/tables")
+    for spec in specs.ALL_SPECS:
+        wh.use_silver(spec.name, standing.read_silver(spark, standing.silver_root(lake, spec), spec))
+    return wh
+
+
+def run_report(spark: SparkSession, lake: str, now: datetime) -> DataFrame:
+    """What the daily run at ``now`` loaded, and what silver tables and marts hold since.
+
+    One row per source table that the run tried to load and per mart:
+    ``landed_rows`` (null for marts and failed tables), ``row_count`` (null if
+    there is no such silver table) and ``status``.
+    """
+    wh = standing_warehouse(spark, lake)
+    tables = {spec.source: wh.silver(spec.name) for spec in specs.ALL_SPECS} | {name: wh.read(name) for name in MART_NAMES}
+    counts = row_counts({name: df for name, df in tables.items() if df is not None})
+    loaded = F.max(F.when(F.col("status") == audit_io.SUCCESS, F.struct(F.coalesce("record_count", F.lit(0)).alias("n"))))
+    audit = audit_io.read_audit(spark, f"{lake}/audit").where(F.col("load_timestamp") == F.lit(now).cast(TimestampType()))
+    tried = audit.groupBy("tablename").agg(loaded.alias("loaded")).select(
+        F.col("tablename").alias("table_name"),
+        F.col("loaded.n").alias("landed_rows"),
+        F.when(F.col("loaded").isNotNull(), audit_io.SUCCESS).otherwise(audit_io.FAILED).alias("status"),
+    )
+    marts = spark.createDataFrame([(name, None, audit_io.SUCCESS) for name in MART_NAMES], "table_name string, landed_rows long, status string")
+    return tried.unionByName(marts).join(counts, "table_name", "left").select("table_name", "landed_rows", "row_count", "status")

@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
-from marketlake.sources.tables import latest_commit, latest_version, write_version
+from marketlake.sources.tables import file_system, latest_commit, latest_version, write_version
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 BATCH_ID_FORMAT = "yyyyMMddHHmmss"
-
+# Archive revisions written by this process: the only ones that ``drop_replaced_revisions`` may delete.
+_own_revisions: set[int] = set()
 
 JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "ignoreNullFields": "false"}
 
@@ -89,8 +90,10 @@ def archive_batches(landed: DataFrame, archive: str, stamp_column: str = "landed
     adds nothing.
     """
     stamp = F.col(stamp_column).cast(TimestampType())
+    revision = time.time_ns()
+    _own_revisions.add(revision)
     out = landed.withColumns(
-        {"archive_date": F.to_date(stamp), "batch_id": batch_id(stamp), "revision": F.lit(time.time_ns())}
+        {"archive_date": F.to_date(stamp), "batch_id": batch_id(stamp), "revision": F.lit(revision)}
     ).drop(stamp_column)
     # Rebalance by partition value: adaptive execution then writes about one
     # file per batch, splitting a large batch and packing small ones, instead
@@ -120,15 +123,30 @@ def archive_landing(spark: SparkSession, landing: str, archive: str, schema: Str
     return True
 
 
-def _replaced_revisions(spark: SparkSession, archive: str) -> list[str]:
-    """``batch_id@revision`` of all but the newest revision per batch (one folder listing, no data read)."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{archive.rstrip('/')}/archive_date=*/batch_id=*/revision=*")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    revisions: dict[str, list[int]] = {}
+def _replaced_revisions(spark: SparkSession, archive: str) -> dict[str, tuple[str, int]]:
+    """Batch and revision by folder, for all but the newest revision per batch (one folder listing, no data read)."""
+    fs, pattern = file_system(spark, f"{archive.rstrip('/')}/archive_date=*/batch_id=*/revision=*")
+    revisions: dict[str, list[tuple[int, str]]] = {}
     for status in fs.globStatus(pattern) or []:
-        batch, revision = (part.split("=", 1)[1] for part in str(status.getPath().toString()).rsplit("/", 2)[1:])
-        revisions.setdefault(batch, []).append(int(revision))
-    return [f"{batch}@{old}" for batch, known in revisions.items() for old in sorted(known)[:-1]]
+        folder = str(status.getPath().toString())
+        batch, revision = (part.split("=", 1)[1] for part in folder.rsplit("/", 2)[1:])
+        revisions.setdefault(batch, []).append((int(revision), folder))
+    return {folder: (batch, old) for batch, known in revisions.items() for old, folder in sorted(known)[:-1]}
+
+
+def drop_replaced_revisions(spark: SparkSession, archive: str) -> list[str]:
+    """Delete archived batches that a newer revision replaces, if this process has written them.
+
+    Returns the folders of the others, for the storage's retention policy to drop.
+    """
+    left = []
+    for folder, (_, revision) in _replaced_revisions(spark, archive).items():
+        if revision in _own_revisions:
+            fs, path = file_system(spark, folder)
+            fs.delete(path, True)
+        else:
+            left.append(folder)
+    return left
 
 
 def read_archive(spark: SparkSession, archive: str, schema: StructType) -> DataFrame:
@@ -147,7 +165,7 @@ def read_archive(spark: SparkSession, archive: str, schema: StructType) -> DataF
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .json(archive)
     )
-    replaced = _replaced_revisions(spark, archive)
+    replaced = [f"{batch}@{revision}" for batch, revision in _replaced_revisions(spark, archive).values()]
     if replaced:
         # A condition on partition columns only: replaced revisions are not read.
         rows = rows.where(~F.concat_ws("@", "batch_id", F.col("revision").cast("string")).isin(replaced))

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+# A version of a bucketed table consists of several folders.
+FOLDER_SEPARATOR = "\n"
 COMMIT_SCHEMA = StructType(
     [
         StructField("version", LongType(), False),
@@ -66,6 +68,27 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return int(found["version"]), found["path"]
 
 
+# Folders written by this process: the only ones that ``drop_superseded`` may delete.
+_written: set[str] = set()
+
+
+def new_folder(spark: SparkSession, root: str) -> tuple[int, str]:
+    """Number and folder of the next version of the table at ``root``; nothing is written yet."""
+    version = time.time_ns()
+    previous = latest_version(spark, root)
+    if previous is not None and previous[0] >= version:
+        version = previous[0] + 1
+    path = f"{root.rstrip('/')}/v={version}-{uuid.uuid4().hex[:8]}"
+    _written.add(path)
+    return version, path
+
+
+def commit(spark: SparkSession, root: str, version: int, path: str, tag: str | None = None) -> None:
+    """Make a completely written version the one that readers see."""
+    row = spark.createDataFrame([(version, path, None, _now(), tag)], COMMIT_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(_commits_path(root))
+
+
 def write_version(
     df: DataFrame,
     root: str,
@@ -78,23 +101,50 @@ def write_version(
 
     ``tag`` is stored with the commit (for example the id of the stream
     micro-batch that produced the version). Nothing existing is removed:
-    older versions stay until a retention job outside this library drops them.
+    older versions stay until ``drop_superseded`` or a retention job drops them.
     """
-    spark = df.sparkSession
-    version = time.time_ns()
-    previous = latest_version(spark, root)
-    if previous is not None and previous[0] >= version:
-        version = previous[0] + 1
-    path = f"{root.rstrip('/')}/v={version}-{uuid.uuid4().hex[:8]}"
+    version, path = new_folder(df.sparkSession, root)
     writer = df.write.mode("errorifexists").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.format(fmt).save(path)
-    commit = spark.createDataFrame([(version, path, None, _now(), tag)], COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").parquet(_commits_path(root))
+    commit(df.sparkSession, root, version, path, tag)
     return path
 
 
+def file_system(spark: SparkSession, path: str):
+    """The cluster file system that holds ``path``, and the path as it wants it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def drop_own(spark: SparkSession, folders: Sequence[str]) -> list[str]:
+    """Delete those folders that this process has written; return the others, which stay."""
+    left = []
+    for folder in folders:
+        if any(folder == own or folder.startswith(f"{own}/") for own in _written):
+            fs, path = file_system(spark, folder)
+            fs.delete(path, True)
+        else:
+            left.append(folder)
+    return left
+
+
+def drop_superseded(spark: SparkSession, root: str) -> list[str]:
+    """Delete what older versions of the table at ``root`` hold and the newest does not.
+
+    Only folders that this process has written are deleted. The others are
+    returned, for the storage's retention policy to drop.
+    """
+    found = latest_commit(spark, root)
+    if found is None:
+        return []
+    current = set(found["path"].split(FOLDER_SEPARATOR))
+    log = spark.read.schema(COMMIT_SCHEMA).parquet(_commits_path(root)).select("path").collect()
+    older = {folder for row in log for folder in row["path"].split(FOLDER_SEPARATOR)} - current
+    return drop_own(spark, sorted(older))
+
+
 def _now():
     from datetime import datetime, timezone
 
