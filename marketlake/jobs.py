@@ -19,7 +19,7 @@ from marketlake.functions.quality import flag_valid, to_money
 from marketlake.operators import merge
 from marketlake.operators.history import as_of
 from marketlake.operators.merge import classify_changes
-from marketlake.plans import analytics, approx, pipeline, reports
+from marketlake.plans import analytics, approx, pipeline, reports, sales
 from marketlake.plans.catalog import Warehouse
 from marketlake.plans.ingest import ingest
 from marketlake.plans.silver import build_silver, prepare_batches
@@ -455,10 +455,12 @@ def landing_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
-    """One audit row per landed order batch, appended to an audit table and read back."""
+    """Every order batch landed, and one audit row per batch for what the landing then holds."""
     wh = Warehouse(spark, root)
-    path = f"{wh.out}/audit"
-    append_audit(batch_audit(wh.landed("orders"), specs.ORDERS.source, "incremental"), path)
+    landing, path = f"{wh.out}/landing/{specs.ORDERS.source}", f"{wh.out}/audit"
+    batches = wh.landed("orders")
+    land(batches, landing, None)
+    append_audit(batch_audit(read_bronze(spark, landing, batches.schema), specs.ORDERS.source, "incremental"), path)
     return read_audit(spark, path)
 
 
@@ -580,3 +582,39 @@ def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def review_text_profile(spark: SparkSession, root: str) -> DataFrame:
     """Titles, messages, blank and long messages of valid reviews per score."""
     return analytics.review_text_profile(Warehouse(spark, root))
+
+
+def sales_fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid order line with buyer, seller and product as known when it landed; published as a mart."""
+    wh = Warehouse(spark, root)
+    return wh.materialize("sales_fact_table", sales.sales_fact_table(wh))
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """The five products most often bought with each product."""
+    return sales.bought_together(Warehouse(spark, root))
+
+
+def category_price_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and sales per category and price quartile."""
+    return sales.category_price_bands(Warehouse(spark, root))
+
+
+def city_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and sales per customer city, all its spellings merged."""
+    return sales.city_sales(Warehouse(spark, root))
+
+
+def installment_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Money due per month and payment type."""
+    return sales.installment_receipts(Warehouse(spark, root))
+
+
+def closed_month_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per month as known at its close and today."""
+    return sales.closed_month_restatement(Warehouse(spark, root))
+
+
+def complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words that mark poor reviews in each product category."""
+    return sales.complaint_words(Warehouse(spark, root))

@@ -17,6 +17,7 @@ from marketlake.functions.geo import haversine_km, usable_point
 from marketlake.operators.ranking import ordered_positions
 from marketlake.plans.catalog import Warehouse
 from marketlake.plans.marts import TOTAL, is_late, pct
+from marketlake.specs import MONEY
 
 REFERENCE_INSTANT = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -190,11 +191,11 @@ def state_to_state_flows(wh: Warehouse) -> DataFrame:
     sellers = wh.silver("sellers").where(F.col("is_active")).select("seller_id", "seller_state")
     return per_state.join(sellers, "seller_id").groupBy("seller_state", "customer_state").agg(
         F.sum("n").cast(LongType()).alias("item_count"),
-        (F.sum("p") + F.sum("f")).cast(TOTAL).alias("total_sales"),
+        (F.sum("p").cast(MONEY) + F.sum("f").cast(MONEY)).cast(TOTAL).alias("total_sales"),
     )
 
 
-def _current_categories(wh: Warehouse) -> DataFrame:
+def current_categories(wh: Warehouse) -> DataFrame:
     return (
         wh.silver("products")
         .where(F.col("is_valid") & F.col("is_active"))
@@ -215,7 +216,7 @@ def late_rate_by_category(wh: Warehouse) -> DataFrame:
         .where(F.col("is_valid"))
         .select("order_id", "product_id")
         .distinct()
-        .join(_current_categories(wh), "product_id")
+        .join(current_categories(wh), "product_id")
         .select("order_id", "category")
         .distinct()
     )
@@ -274,7 +275,7 @@ def freight_share_by_category(wh: Warehouse) -> DataFrame:
     per_product = wh.silver("order_items").where(F.col("is_valid")).groupBy("product_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("price").alias("p"), F.sum("freight_value").alias("f")
     )
-    per = per_product.join(_current_categories(wh), "product_id").groupBy("category").agg(
+    per = per_product.join(current_categories(wh), "product_id").groupBy("category").agg(
         F.sum("n").cast(LongType()).alias("item_count"),
         F.sum("p").cast(TOTAL).alias("price_total"),
         F.sum("f").cast(TOTAL).alias("freight_total"),
@@ -337,14 +338,14 @@ def seller_concentration(wh: Warehouse) -> DataFrame:
     )
 
 
-def category_review_scores(wh: Warehouse) -> DataFrame:
-    """Per category: reviews (scores 1 to 5), mean score and share of scores <= 2."""
+def reviews_with_categories(wh: Warehouse) -> DataFrame:
+    """Valid reviews scored 1 to 5, once for each category among the products of their order's valid lines."""
     order_categories = (
         wh.silver("order_items")
         .where(F.col("is_valid"))
         .select("order_id", "product_id")
         .distinct()
-        .join(_current_categories(wh), "product_id")
+        .join(current_categories(wh), "product_id")
         .select("order_id", "category")
         .distinct()
     )
@@ -353,8 +354,12 @@ def category_review_scores(wh: Warehouse) -> DataFrame:
         .where(F.col("is_valid") & F.col("review_score").between(1, 5))
         .select("review_id", "order_id", "review_score")
     )
-    rel = reviews.join(order_categories, "order_id").dropDuplicates(["review_id", "order_id", "category"])
-    return rel.groupBy("category").agg(
+    return reviews.join(order_categories, "order_id").dropDuplicates(["review_id", "order_id", "category"])
+
+
+def category_review_scores(wh: Warehouse) -> DataFrame:
+    """Per category: reviews (scores 1 to 5), mean score and share of scores <= 2."""
+    return reviews_with_categories(wh).groupBy("category").agg(
         F.count(F.lit(1)).cast(LongType()).alias("review_count"),
         F.avg(F.col("review_score").cast(DoubleType())).alias("avg_score"),
         (F.count_if(F.col("review_score") <= 2) / F.count(F.lit(1))).cast(DoubleType()).alias("low_share"),
@@ -491,7 +496,9 @@ def seller_scorecard(wh: Warehouse) -> DataFrame:
     linked = per_link.join(orders, "order_id").join(reviews, "order_id", "left")
     delivered = F.coalesce(F.col("delivered"), F.lit(False))
     per_seller = linked.groupBy("seller_id").agg(
-        (F.sum(F.when(F.col("sold"), F.col("p"))) + F.sum(F.when(F.col("sold"), F.col("f")))).cast(TOTAL).alias("total_sales"),
+        (F.sum(F.when(F.col("sold"), F.col("p"))).cast(MONEY) + F.sum(F.when(F.col("sold"), F.col("f"))).cast(MONEY))
+        .cast(TOTAL)
+        .alias("total_sales"),
         F.count(F.lit(1)).cast(LongType()).alias("order_count"),
         F.count_if(F.coalesce(F.col("canceled"), F.lit(False))).cast(LongType()).alias("canceled_count"),
         F.count_if(delivered).cast(LongType()).alias("delivered_count"),
@@ -501,12 +508,13 @@ def seller_scorecard(wh: Warehouse) -> DataFrame:
     active = wh.silver("sellers").where(F.col("is_active") & F.col("seller_id").isNotNull()).select(
         "seller_id", "seller_state"
     )
-    return per_seller.join(active, "seller_id").select(
+    counts = ["order_count", "canceled_count", "delivered_count", "late_count"]
+    return active.join(per_seller, "seller_id", "left").fillna(0, counts).select(
         "seller_id",
         "seller_state",
         "total_sales",
         "order_count",
-        pct(F.col("canceled_count"), F.col("order_count")).alias("canceled_pct"),
+        F.when(F.col("order_count") > 0, pct(F.col("canceled_count"), F.col("order_count"))).alias("canceled_pct"),
         "delivered_count",
         F.when(F.col("delivered_count") > 0, pct(F.col("late_count"), F.col("delivered_count"))).alias("late_pct"),
         "avg_review_score",

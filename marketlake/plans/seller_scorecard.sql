@@ -26,10 +26,10 @@ WITH links AS (
     FROM links l JOIN orders o USING (order_id) LEFT JOIN scores r USING (order_id)
     GROUP BY l.seller_id
 )
-SELECT p.seller_id, s.seller_state, p.total_sales, CAST(p.order_count AS BIGINT) AS order_count,
+SELECT s.seller_id, s.seller_state, p.total_sales, CAST(COALESCE(p.order_count, 0) AS BIGINT) AS order_count,
        ROUND(p.canceled_count / p.order_count * 100, 2) AS canceled_pct,
-       CAST(p.delivered_count AS BIGINT) AS delivered_count,
+       CAST(COALESCE(p.delivered_count, 0) AS BIGINT) AS delivered_count,
        CASE WHEN p.delivered_count > 0 THEN ROUND(p.late_count / p.delivered_count * 100, 2) END AS late_pct,
        CAST(p.avg_review_score AS DOUBLE) AS avg_review_score
-FROM per_seller p
-JOIN silver_sellers s ON s.seller_id = p.seller_id AND s.is_active
+FROM silver_sellers s LEFT JOIN per_seller p USING (seller_id)
+WHERE s.is_active AND s.seller_id IS NOT NULL
