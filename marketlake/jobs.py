@@ -618,3 +618,8 @@ def closed_month_restatement(spark: SparkSession, root: str) -> DataFrame:
 def complaint_words(spark: SparkSession, root: str) -> DataFrame:
     """Words that mark poor reviews in each product category."""
     return sales.complaint_words(Warehouse(spark, root))
+
+
+def nearest_seller_sourcing(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest seller of each sold line's product, beside the actual one."""
+    return sales.nearest_seller_sourcing(Warehouse(spark, root))

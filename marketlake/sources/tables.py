@@ -112,6 +112,15 @@ def write_version(
     return path
 
 
+def append_version(df: DataFrame, root: str, tag: str | None = None) -> None:
+    """Add rows to the table at ``root``: the new version keeps the folders of the one before."""
+    spark = df.sparkSession
+    previous = latest_version(spark, root)
+    version, path = new_folder(spark, root)
+    df.write.parquet(path)
+    commit(spark, root, version, FOLDER_SEPARATOR.join([*([previous[1]] if previous else []), path]), tag)
+
+
 def file_system(spark: SparkSession, path: str):
     """The cluster file system that holds ``path``, and the path as it wants it."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -167,7 +176,7 @@ def read_version(
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(found[1])
+    df = reader.parquet(*found[1].split(FOLDER_SEPARATOR))
     if schema is not None:
         df = df.select(*[f.name for f in schema.fields])
     return df
