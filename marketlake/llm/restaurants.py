@@ -41,22 +41,54 @@ RELEASED = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 SEATING = RELEASED | {"spark.sql.execution.arrow.maxRecordsPerBatch": "100000"}
 
 
-def seat(customers: np.ndarray, fresh: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def uniforms(keys: np.ndarray, seed: int, step: int) -> np.ndarray:
+    """A number between 0 and 1 per key, the same wherever and with whatever other rows it is drawn."""
+    mixed = keys + np.uint64((seed << 32 | step) * MULTIPLIER % (1 << 64))
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    return ((mixed >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
+
+
+def successes(trials: np.ndarray, chance: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Binomial numbers made from two uniform ones each: exact up to a mean of 30, then normally distributed."""
+    out = (one < chance).astype(np.int64)
+    many = np.flatnonzero(trials > 1)
+    if len(many):
+        n, p, one, other = trials[many], chance[many], one[many], other[many]
+        mean = n * p
+        normal = np.sqrt(-2 * np.log(one)) * np.cos(2 * np.pi * other)
+        found = np.clip(np.rint(mean + np.sqrt(mean * (1 - p)) * normal), 0, n).astype(np.int64)
+        few = np.flatnonzero(mean < 30)
+        found[few] = 0
+        n, odds, one = n[few], p[few] / (1 - p[few]), one[few]
+        exactly = np.exp(n * np.log1p(-p[few]))
+        upto, k = exactly.copy(), 0
+        while len(going := np.flatnonzero((one > upto) & (k < n))):
+            k += 1
+            found[few[going]] = k
+            exactly *= odds * (n - k + 1) / k
+            upto += exactly
+        out[many] = found
+    return out
+
+
+def seat(customers: np.ndarray, fresh: np.ndarray, keys: np.ndarray, seed: int) -> np.ndarray:
     """Tables that the customers of each dish open; ``fresh`` is the weight of a new table.
 
     Customers are seated one by one up to eight, then in blocks of an eighth of
-    those already seated, for which the chance of a new table is held.
+    those already seated, for which the chance of a new table is held. All random
+    numbers of a dish follow from its key and the seed.
     """
     tables = (customers > 0).astype(np.int64)
     seated = tables.copy()
-    waiting = np.flatnonzero(seated < customers)
+    waiting, step = np.flatnonzero(seated < customers), 0
     while len(waiting):
         here, there = seated[waiting], tables[waiting]
         block = np.minimum(customers[waiting] - here, np.maximum(1, here // 8))
         chance = fresh[waiting] / (fresh[waiting] + here - DISCOUNT * there)
-        tables[waiting] += rng.binomial(block, chance)
+        tables[waiting] += successes(block, chance, uniforms(keys[waiting], seed, step), uniforms(keys[waiting], seed, step + 1))
         seated[waiting] += block
-        waiting = waiting[seated[waiting] < customers[waiting]]
+        waiting, step = waiting[seated[waiting] < customers[waiting]], step + 2
     return tables
 
 
@@ -77,9 +109,8 @@ def _seater(draws: int, seed: int):
 
     @F.pandas_udf("double")
     def run(key: pd.Series, customers: pd.Series, fresh: pd.Series) -> pd.Series:
-        rng = np.random.default_rng([seed, *key.to_numpy(np.int64)[:1].view(np.uint64).tolist()])
-        n, weight = customers.to_numpy(np.int64), fresh.to_numpy(float)
-        return pd.Series(np.mean([seat(n, weight, rng) for _ in range(draws)], axis=0))
+        keys, n, weight = key.to_numpy(np.int64).view(np.uint64), customers.to_numpy(np.int64), fresh.to_numpy(float)
+        return pd.Series(np.mean([seat(n, weight, keys, seed + draw) for draw in range(draws)], axis=0))
 
     return run
 
@@ -122,7 +153,7 @@ def follow_scores(pairs: DataFrame) -> DataFrame:
                          zero.alias("all_opened"), zero.alias("all_parent"))
     top = float(distinct)
     for sweep in range(SWEEPS):
-        seated = _attach(repeated, state, common).select("before", "word", _seater(1, 2 * sweep)("word", "n", fresh).alias("tables"))
+        seated = _attach(repeated, state, common).select("before", "word", _seater(1, 2 * sweep)(F.xxhash64("before", "word"), "n", fresh).alias("tables"))
         moved = seated.select(F.inline(F.array(
             F.struct(F.col("before").alias("key"), F.col("tables").alias("more_opened"), zero.alias("more_sent")),
             F.struct(F.col("word").alias("key"), zero.alias("more_opened"), F.col("tables").alias("more_sent")),
@@ -144,7 +175,7 @@ def follow_scores(pairs: DataFrame) -> DataFrame:
             (F.col("all_parent") + kept * F.col("parent")).alias("all_parent"),
         )
     mean = state.select(*fixed, (F.col("all_opened") / KEPT).alias("opened"), (F.col("all_parent") / KEPT).alias("parent"))
-    tables = _seater(KEPT, 2 * SWEEPS)("word", "n", fresh).alias("tables")
+    tables = _seater(KEPT, 2 * SWEEPS)(F.xxhash64("before", "word"), "n", fresh).alias("tables")
     seated = staged(_attach(repeated, mean, common).select("before", "word", "n", tables), "seated")
     # The tables of a context are counted in this last seating, so that its probabilities add up to one.
     more = seated.groupBy(F.col("before").alias("key")).agg(F.sum("tables").alias("more"))
