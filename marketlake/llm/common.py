@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,25 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sets_aside(*own: str) -> Callable:
+    """For operators that use these column names themselves: a table's own columns of the names come out unchanged."""
+
+    def wrap(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operator)
+        def run(docs: DataFrame, *args, **options) -> DataFrame:
+            clashing = [c for c in docs.columns if c.lower() in own]
+            if not clashing:
+                return operator(docs, *args, **options)
+            longest = max(map(len, docs.columns))
+            renamed = {c: f"{c}{'_' * longest}aside" for c in clashing}
+            out = operator(docs.withColumnsRenamed(renamed), *args, **options)
+            return out.withColumnsRenamed({there: c for c, there in renamed.items()})
+
+        return run
+
+    return wrap
+
+
 def fold(folds: int) -> Column:
     """A stable fold number from 0 to ``folds`` - 1, from the document id alone.
 

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import staged
+from marketlake.llm.common import sets_aside, staged
 
 #: Words on each side of an entity that can disclose it.
 NEAR_WORDS = 5
@@ -236,6 +236,7 @@ def mask(text: Column, entities: Column, terms: Column) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, begin, step, close))
 
 
+@sets_aside("_hash", "_key", "_entities", "_terms")
 def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
     """The same columns with personal data and disclosing words taken out of the text.
 

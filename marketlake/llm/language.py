@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.common import sets_aside
+
 #: Bytes read in one go.
 SPAN = 24
 #: Labelled documents to learn from, per language at most.
@@ -173,6 +175,7 @@ def train(labelled: DataFrame) -> Network:
     return network
 
 
+@sets_aside("_found")
 def identify(docs: DataFrame, network: Network, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, its probability.
 

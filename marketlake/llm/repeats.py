@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import powers_up_to, staged
+from marketlake.llm.common import powers_up_to, sets_aside, staged
 
 LENGTH, GRAM = 400, 200
 
@@ -66,6 +66,7 @@ def _cover(size: int, covered: np.ndarray) -> tuple[np.ndarray, int]:
     return gone, int(np.count_nonzero(gone & ~np.concatenate([[False], gone[:-1]]))) if size else 0
 
 
+@sets_aside("text_key", "_bytes", "covered", "_cut", "runs", "copies", "end")
 def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept_sha256`` and ``kept`` (remaining bytes).
 

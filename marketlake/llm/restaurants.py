@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import MULTIPLIER, staged, word_hashes
+from marketlake.llm.common import MULTIPLIER, sets_aside, staged, word_hashes
 
 #: Share of the training tokens from which a word is looked up without a shuffle (so at most a million).
 COMMON_SHARE = 1e-6
@@ -228,6 +228,7 @@ def _list_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"text_key": keys, "before": before.view(np.int64), "word": word.view(np.int64)})
 
 
+@sets_aside("text_key")
 def score_texts(docs: DataFrame, learn: str, text: str = "text") -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` to every row.
 

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import staged, word_hashes
+from marketlake.llm.common import sets_aside, staged, word_hashes
 from marketlake.operators.components import connected_components
 
 #: Slots in which shingles are counted for the global order: the counts need a megabyte at any corpus size.
@@ -205,6 +205,7 @@ def _similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, similarity:
     return staged(pairs.join(a, "a").join(b, "b").where(close("left", "right")).select("a", "b"), "links")
 
 
+@sets_aside("text_key")
 def link_groups(docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text") -> DataFrame:
     """Add ``n_shingles`` and ``group`` to every row.
 
