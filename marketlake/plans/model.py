@@ -127,11 +127,14 @@ def fit_risk_model(features: DataFrame, holdout_share: float = 0.2, path: str |
     """Fit on the earlier delivered orders; report AUC on the latest ``holdout_share``.
 
     The final model is then refitted on all delivered orders and stored below
-    ``path`` (a fresh folder in the shared checkpoint folder by default).
+    ``path`` (a fresh folder in the shared checkpoint folder by default). With a
+    share of 0 only the final model is fitted.
     """
     if path is None:
         path = scratch_dir(features.sparkSession, "risk-model")
     delivered = _delivered(features)
+    if not holdout_share:
+        return RiskModel(_fit_saved(delivered, f"{path}/final"), None)
     micros = F.unix_micros("order_purchase_timestamp")
     cutoff = delivered.agg(F.percentile_approx(micros, 1.0 - holdout_share, 10000).alias("c")).first()["c"]
     train = delivered.where(micros <= F.lit(cutoff))
@@ -163,5 +166,5 @@ def late_delivery_risk(wh: Warehouse) -> DataFrame:
     Parquet instead of recomputing the joins behind it.
     """
     features = wh.materialize("risk_features", order_features(wh))
-    fitted = fit_risk_model(features)
+    fitted = fit_risk_model(features, holdout_share=0)
     return score_open_orders(fitted.model, features)
