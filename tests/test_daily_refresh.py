@@ -7,9 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlake import specs
-from marketlake.plans.pipeline import daily_refresh
+from marketlake.plans.pipeline import daily_refresh, run_report
 from marketlake.plans.silver import build_silver
 from marketlake.sources.audit import read_audit
+from marketlake.sources.manifest import MANIFEST_SCHEMA
+from marketlake.sources.tables import latest_commit
 from marketlake.sources.warehouse import read_table
 from tests.test_merge import rows
 
@@ -54,3 +56,27 @@ def test_daily_refresh_twice(spark, tiny_dir):
     incremental = audit.where((F.col("load_timestamp") == F.lit(T2).cast("timestamp")) & (F.col("load_type") == "incremental"))
     assert {r.record_count for r in incremental.collect()} == {0}
     assert audit.where(F.col("status") == "failed").count() == 0
+
+    # The same run again finds everything loaded and leaves all tables as they are.
+    roots = [f"{lake}/tables/{name}" for name in ("silver_orders", "silver_geolocation", "category_ranking")]
+    before = [latest_commit(spark, root) for root in roots]
+    assert daily_refresh(spark, manifest, source, lake, T2)["failed"] == []
+    assert [latest_commit(spark, root) for root in roots] == before
+    report = {r.table_name: r for r in run_report(spark, lake, T2).collect()}
+    assert len(report) == 16 and {r.status for r in report.values()} == {"success"}
+    assert report["sales.purchase_order"].row_count == orders.count() and report["category_ranking"].landed_rows is None
+
+
+def test_a_table_that_fails_keeps_its_content_and_the_others_load(spark):
+    # Made-up sellers and orders; the orders repeat a key.
+    seller = spark.createDataFrame([("s1", 1, "a", "AA", T1)], specs.SELLERS.schema)
+    order = spark.createDataFrame([("o1", *[None] * 7, T1)] * 2, specs.ORDERS.schema)
+    tables = {specs.SELLERS.source: seller, specs.ORDERS.source: order}
+    loads = [("shop", "db", name, "incremental", "updated_at", "1", "x") for name in (*tables, "no.such_table")]
+    manifest = spark.createDataFrame(loads, MANIFEST_SCHEMA)
+    lake = tempfile.mkdtemp(prefix="marketlake-daily-")
+    assert daily_refresh(spark, manifest, tables.__getitem__, lake, T2)["failed"] == ["no.such_table", "sales.purchase_order"]
+    report = {r.table_name: (r.landed_rows, r.row_count, r.status) for r in run_report(spark, lake, T2).collect()}
+    assert report["crm.seller"] == (1, 1, "success")
+    assert report["sales.purchase_order"] == (None, 0, "failed")
+    assert report["no.such_table"] == (None, None, "failed")
