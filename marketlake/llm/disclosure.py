@@ -15,6 +15,7 @@ surroundings, so copies of one text are no evidence.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,8 +27,8 @@ from marketlake.llm.common import sets_aside, staged
 NEAR_WORDS = 5
 #: Share of an entity's information from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.7, 0.9
-#: Different surroundings in which a pair must occur.
-SURROUNDINGS = 2
+#: Words on each side that make up the surroundings of an entity; a pair must occur in two different ones.
+AROUND = 20
 
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 # Pattern of each kind in reporting order. Possessive repeats and the look-behinds change no match;
@@ -40,8 +41,10 @@ PATTERNS = {
 }
 # A character without which a kind cannot occur, to skip the pattern on most texts.
 NEEDED = {"email": "@", "ip": ".", "card": None, "phone": "+"}
-SPAN = "struct<kind:string,start:int,end:int,value:string,left:string,right:string>"
+SPAN = "struct<kind:string,start:int,end:int,value:string>"
 LETTERS = r"\p{L}+"
+#: Characters per piece that a long text is cut into before spans are taken from it.
+PIECE = 1000
 
 
 def _digits(value: Column) -> Column:
@@ -63,23 +66,35 @@ VALID = {
 }
 
 
-def _placed(gaps: Column, matches: Column, kind: str) -> Column:
-    """Spans of the matches, from the texts between them: each starts where its gap ends."""
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{SPAN}>)").alias("found"))
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["value"])
-        span = F.struct(
-            F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["value"].alias("value"),
-            F.right(pair["gap"], F.lit(120)).alias("left"), F.left(pair["next"], F.lit(120)).alias("right"),
+
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array. Each turn reaches twice as far back, so long arrays stay fast."""
+
+    def turn(totals: Column, k: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), k)
+        further = F.transform(totals, lambda x, i: F.coalesce(add(x, F.get(totals, i - back)), x))
+        return F.when(back < F.size(totals), further).otherwise(totals)
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(30)), values, turn)
+
+
+def _placed(gaps: Column, matches: Column) -> Column:
+    """(value, start, end, gap) of each match, from the texts between matches; ``gap`` is the one before it."""
+
+    def place(pairs: Column) -> Column:
+        ends = _running(
+            F.transform(pairs, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["value"]), F.lit(0))), lambda x, y: x + y
         )
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).cast(f"array<{SPAN}>").alias("found"))
+        return F.zip_with(pairs, ends, lambda p, end: F.struct(
+            p["value"].alias("value"), (end - F.length(p["value"])).alias("start"), end.alias("end"), p["gap"].alias("gap")
+        ))
 
-    pairs = F.transform(
-        matches, lambda m, i: F.struct(m.alias("value"), F.get(gaps, i).alias("gap"), F.get(gaps, i + 1).alias("next"))
-    )
-    return F.aggregate(pairs, start, step, lambda state: state["found"])
+    pairs = F.zip_with(gaps, matches, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+    return F.filter(_named(pairs, place), lambda m: m["value"].isNotNull())
 
 
 def _valid(spans: Column, kind: str) -> Column:
@@ -99,28 +114,61 @@ def find_entities(docs: DataFrame, text: str = "text", into: str = "entities") -
     for kind, pattern in PATTERNS.items():
         some = F.size(f"_{kind}") > 0
         docs = docs.withColumn(f"_{kind}_gaps", F.when(some, F.split(whole, pattern, -1)))
-    spans = [
-        F.coalesce(
-            _valid(_placed(F.col(f"_{kind}_gaps"), F.when(F.size(f"_{kind}") > 0, F.col(f"_{kind}")), kind), kind),
-            F.expr(f"cast(array() as array<{SPAN}>)"),
-        )
-        for kind in PATTERNS
-    ]
-    return docs.withColumn(into, F.concat(*spans)).drop(*[f"_{k}{s}" for k in PATTERNS for s in ("", "_gaps")])
+    def spans(kind: str) -> Column:
+        placed = F.when(F.size(f"_{kind}") > 0, _placed(F.col(f"_{kind}_gaps"), F.col(f"_{kind}")))
+        named = F.transform(placed, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"], m["end"], m["value"]))
+        return F.coalesce(_valid(named, kind), F.expr(f"cast(array() as array<{SPAN}>)"))
+
+    return docs.withColumn(into, F.concat(*map(spans, PATTERNS))).drop(*[f"_{k}{s}" for k in PATTERNS for s in ("", "_gaps")])
+
+
+def _words(text: Column) -> Column:
+    """(word, start, gap) of every word outside e-mail addresses, in order; no other kind holds letters."""
+    mails = F.regexp_extract_all(text, F.lit(PATTERNS["email"]), F.lit(0))
+    sections = _placed(F.concat(F.array(F.lit("")), mails), F.split(text, PATTERNS["email"], -1))
+
+    def within(section: Column) -> Column:
+        found = _placed(F.split(section["value"], LETTERS, -1), F.regexp_extract_all(section["value"], F.lit(LETTERS), F.lit(0)))
+        return F.transform(found, lambda w: F.struct(
+            w["value"].alias("word"), (section["start"] + w["start"]).alias("start"), F.xxhash64(w["gap"]).alias("gap")
+        ))
+
+    return F.flatten(F.transform(sections, within))
 
 
-def _nearby(side: str) -> Column:
-    """(word, start) of the nearest whole words on one side of an entity."""
-    near = F.col(f"entity.{side}")
-    if side == "left":
-        near = F.when(F.length(near) == 120, F.regexp_replace(near, "^" + LETTERS, "")).otherwise(near)
-        begin = F.col("entity.start") - F.length(near)
-    else:
-        near = F.when(F.length(near) == 120, F.regexp_replace(near, LETTERS + "$", "")).otherwise(near)
-        begin = F.col("entity.end")
-    placed = _placed(F.split(near, LETTERS, -1), F.regexp_extract_all(near, F.lit(LETTERS), F.lit(0)), "term")
-    words = F.slice(F.reverse(placed) if side == "left" else placed, 1, NEAR_WORDS)
-    return F.transform(words, lambda w: F.struct(w["value"].alias("word"), (begin + w["start"]).alias("start")))
+def _who(entity: Column) -> Column:
+    """One name for all spellings of an entity."""
+    return F.when(entity["kind"] == "email", F.lower(entity["value"])).otherwise(_digits(entity["value"]))
+
+
+def _mentions(text: Column, entities: Column) -> Column:
+    """(who, near, surroundings) per entity: the nearest words of the whole text on both sides, whatever lies between."""
+
+    def between(words: Column, first: Column, count: int) -> Column:
+        near = F.transform(F.sequence(first - count, first + count - 1), lambda i: F.get(words, i))
+        return F.filter(near, lambda w: w.isNotNull())
+
+    def describe(words: Column, entities: Column) -> Column:
+        # Words and entities in one order: the words counted up to an entity are those before it.
+        places = F.sort_array(F.concat(
+            F.transform(words, lambda w: F.struct(w["start"].alias("start"), F.lit(-1).alias("entity"))),
+            F.transform(entities, lambda e, i: F.struct(e["start"].alias("start"), i.alias("entity"))),
+        ))
+
+        def count(places: Column) -> Column:
+            before = _running(F.transform(places, lambda p: (p["entity"] < 0).cast("int")), lambda x, y: x + y)
+            return F.zip_with(places, before, lambda p, n: F.struct(p["entity"].alias("entity"), n.alias("before")))
+
+        return F.transform(
+            F.filter(_named(places, count), lambda p: p["entity"] >= 0),
+            lambda p: F.struct(
+                _who(F.get(entities, p["entity"])).alias("who"),
+                F.transform(between(words, p["before"], NEAR_WORDS), lambda w: F.struct(w["word"], w["start"])).alias("near"),
+                F.xxhash64(F.transform(between(words, p["before"], AROUND), lambda w: F.struct(w["word"], w["gap"]))).alias("surroundings"),
+            ),
+        )
+
+    return _named(F.struct(_words(text).alias("words"), entities.alias("entities")), lambda x: describe(x["words"], x["entities"]))
 
 
 @dataclass
@@ -137,43 +185,28 @@ def find_disclosures(docs: DataFrame, keep: list[str], text: str = "text") -> Di
     Rows are matched to their words by a hash of the text, so repeated rows and
     missing or repeated ids are safe.
     """
+    some = F.size("entities") > 0
     found = staged(
         find_entities(docs.select(*keep, F.col(text).alias("_text")), "_text", "entities")
-        .withColumn("text_key", F.when(F.size("entities") > 0, F.xxhash64("_text")))
-        .select(*keep, "text_key", "entities"),
+        .withColumn("text_key", F.when(some, F.xxhash64("_text")))
+        .withColumn("mentions", F.when(some, _mentions(F.col("_text"), F.col("entities"))))
+        .select(*keep, "text_key", "entities", "mentions"),
         "entities",
     )
-    mentions = (
-        found.where("text_key is not null")
-        .select("text_key", "entities", F.explode("entities").alias("entity"))
-        .withColumn("near", F.explode(F.concat(_nearby("left"), _nearby("right"))))
-        .select(
-            "text_key",
-            F.when(F.col("entity.kind") == "email", F.lower("entity.value")).otherwise(_digits(F.col("entity.value"))).alias("who"),
-            F.xxhash64("entity.left", "entity.right").alias("surroundings"),
-            F.lower("near.word").alias("term"),
-            F.col("near.start").alias("start"),
-            (F.col("near.start") + F.length("near.word")).alias("end"),
-            "entities",
-        )
-        .where(~F.exists("entities", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
-        .drop("entities")
+    entities = found.where("text_key is not null").select("text_key", F.inline("mentions"))
+    mentions = entities.select("text_key", "who", "surroundings", F.inline("near")).select(
+        "text_key", "who", "surroundings", F.lower("word").alias("term"), "start", (F.col("start") + F.length("word")).alias("end")
     )
     pairs = staged(
-        mentions.groupBy("who", "term", "text_key", "surroundings").agg(F.count("*").alias("copies"))
-        .groupBy("who", "term")
-        .agg(F.approx_count_distinct("surroundings", 0.01).alias("surroundings"), F.sum("copies").alias("together"))
-        .where(F.col("surroundings") >= SURROUNDINGS),
+        mentions.groupBy("who", "term")
+        .agg(F.min("surroundings").alias("one"), F.max("surroundings").alias("other"), F.count("*").alias("together"))
+        .where("one < other")
+        .select("who", "term", "together"),
         "pairs",
     )
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))).alias("term"))
     usual = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("df_term"))
-    known = (
-        found.where("text_key is not null")
-        .select(F.explode("entities").alias("entity"))
-        .groupBy(F.when(F.col("entity.kind") == "email", F.lower("entity.value")).otherwise(_digits(F.col("entity.value"))).alias("who"))
-        .agg(F.count("*").alias("df_who"))
-    )
+    known = entities.groupBy("who").agg(F.count("*").alias("df_who"))
     total = F.lit(float(max(found.count(), 2)))
     mutual = F.log(total * F.least("together", "df_term", "df_who") / (F.col("df_who") * F.col("df_term")))
     telling = (
@@ -201,7 +234,7 @@ def find_disclosures(docs: DataFrame, keep: list[str], text: str = "text") -> Di
             ).alias("terms")
         )
     )
-    return Disclosures(found, terms)
+    return Disclosures(found.drop("mentions"), terms)
 
 
 def with_terms(found: Disclosures) -> DataFrame:
@@ -223,17 +256,25 @@ def mask(text: Column, entities: Column, terms: Column) -> Column:
                                                   F.when(s["kind"] == "removed", "").otherwise("[WORD]").alias("mark"))),
         )
     )
-    begin = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-
-    def step(state: Column, span: Column) -> Column:
-        clear = span["start"] >= state["at"]
-        part = F.when(clear, F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), span["mark"])).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["parts"], F.array(part)).alias("parts"))
-
-    def close(state: Column) -> Column:
-        return F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
 
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, begin, step, close))
+    def cut(pieces: Column, start: Column, end: Column) -> Column:
+        """Characters ``start`` to ``end``, read from the few pieces that hold them."""
+        first = F.floor(start / PIECE).cast("int")
+        held = F.slice(pieces, first + 1, F.greatest(F.lit(0), F.ceil(end / PIECE).cast("int") - first))
+        return F.substring(F.array_join(held, ""), start - first * PIECE + 1, end - start)
+
+    def rewrite(pieces: Column, spans: Column) -> Column:
+        # Where the spans up to each one end; a span that starts before the last end lies in an earlier one.
+        ends = _running(F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: s["end"])), F.greatest)
+        last = F.array(F.struct(F.length(text).alias("start"), F.length(text).alias("end"), F.lit("").alias("mark")))
+        parts = F.zip_with(F.concat(spans, last), ends, lambda s, at: F.when(
+            s["start"] >= at, F.concat(cut(pieces, at, s["start"]), s["mark"])
+        ).otherwise(""))
+        return F.array_join(parts, "")
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    changed = _named(F.struct(pieces.alias("pieces"), spans.alias("spans")), lambda x: rewrite(x["pieces"], x["spans"]))
+    return F.when(F.size(entities) + F.size(terms) == 0, text).otherwise(changed)
 
 
 @sets_aside("_hash", "_key", "_entities", "_terms")

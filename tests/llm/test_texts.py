@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import random
+import re
 
 import pytest
 import sentencepiece
@@ -214,3 +215,46 @@ def test_empty_tables_give_empty_results(spark, operator):
         toxicity: lambda d: toxicity.score_toxicity(d, toxicity.learn_lexicon(d.select("text", F.lit(1).alias("toxic")))),
     }[operator]
     assert run(empty).count() == 0
+
+
+def test_a_name_far_from_its_address_is_removed(spark):
+    # A made-up name, apart from its address by a dot leader and by a second address.
+    texts = [f"note {c} by Zyx {'.' * 500} 10.0.0.{i}, jo@ex.org about {c} things" for i, c in enumerate("abcdefgh")]
+    masked = [r.text for r in disclosure.sanitise(frame(spark, texts + ["by about things note"] * 60)).collect()]
+    assert not any("Zyx" in t for t in masked) and sum("[IP], [EMAIL]" in t for t in masked) == len(texts)
+
+
+def plain_entities(text):
+    """Base entities of a text, by the plain patterns."""
+    found = []
+    for kind, pattern in {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }.items():
+        for m in re.finditer(pattern, text):
+            digits = [int(d) for d in re.sub("[^0-9]", "", m[0])]
+            luhn = sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits)))
+            fits = {
+                "email": True,
+                "ip": kind == "ip" and all(int(part) <= 255 for part in m[0].split(".")),
+                "card": 13 <= len(digits) <= 19 and luhn % 10 == 0,
+                "phone": 9 <= len(digits) <= 15,
+            }
+            if fits[kind]:
+                found.append((kind, m.start(), m.end()))
+    return found
+
+
+def test_entities_equal_the_plain_patterns(spark):
+    draw = random.Random(3)
+    # Made-up scraps of contact data in random order, and a text with thousands of addresses.
+    scraps = ["jo@ex.org", "@", ".", "+", "1", "10.0.0.1", "256", " ", "-", "é", "😀", "4539 1488 0343 6467", "(555) 010-2030", "a", "+1"]
+    texts = ODD + ["".join(draw.choices(scraps, k=draw.randint(1, 15))) for _ in range(400)]
+    texts.append("".join(f"host {i} 10.0.{i % 256}.{i % 99}\n" for i in range(8000)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in disclosure.find_entities(docs).collect():
+        assert [(s.kind, s.start, s.end) for s in row.entities] == plain_entities(texts[row.doc_id] or ""), texts[row.doc_id]
+    masked = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
+    assert masked[len(texts) - 1].count("[IP]") == 8000
