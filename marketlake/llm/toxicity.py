@@ -29,8 +29,6 @@ from pyspark.sql import functions as F
 
 #: Labelled documents that a lexicon is learned from, at most; picked by a hash of their id.
 LABELLED_ROWS = 20_000
-#: Learned terms kept, at most; the best supported first.
-LEARNED_TERMS = 5_000
 #: Smallest likelihood ratio statistic of a learned term (chance in ten million).
 EVIDENCE = 28.0
 #: Weight of a common insult that the labels say nothing about.
@@ -135,7 +133,8 @@ def _stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
     """Learn terms, weights and the final line from rows of (text, toxic 0 or 1).
 
-    Without toxic or without other rows the default lexicon is returned.
+    Without toxic or without other rows the default lexicon is returned. All
+    terms with enough evidence are kept; the sample of labelled rows bounds them.
     """
     sizes = dict(labelled.groupBy("toxic").count().collect())
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
@@ -154,9 +153,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
         .groupBy("stem")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
         .where((t > 4 * o) & (t / toxic > 20 * o / other) & (evidence >= EVIDENCE))
-        .select("stem", weight.alias("weight"), evidence.alias("evidence"))
-        .orderBy(F.desc("evidence"), "stem")
-        .limit(LEARNED_TERMS)
+        .select("stem", weight.alias("weight"))
         .collect()
     )
     learned: dict[str, float] = {}
