@@ -9,6 +9,7 @@ fingerprints estimates the overlap of their phrase sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from marketlake.llm.common import segment_hashes
 
 SLOTS = 64
-#: Runs of neighbouring documents handled apart; each is read as a stream, so its length is not bounded.
-RUNS, RUN_ROWS = 1000, 1000
+#: Neighbouring documents are handled in runs, read as streams. Both the number of runs and their length grow with
+#: the square root of the number of documents; a run is this many squared times as long as there are runs.
+STRETCH = 4
 
 
 def phrases(text: str) -> list[str]:
@@ -59,13 +61,16 @@ def likeness(one: str, other: str) -> float:
 
 def _in_runs(docs: DataFrame) -> DataFrame:
     """Rows dealt to runs of neighbouring ids, each run followed by the first row of the next one (``ahead``)."""
-    runs = max(1, min(RUNS, docs.count() // RUN_ROWS))
-    cuts = docs.select(F.percentile_approx("doc_id", [i / runs for i in range(1, runs)] or [0.5], 10_000)).first()[0] or []
-    cuts = sorted(set(cuts)) if runs > 1 else []
-    bounds = F.array(*[F.lit(c) for c in cuts]).cast("array<long>")
+    runs = max(1, math.isqrt(docs.count()) // STRETCH)
+    shares, accuracy = [i / runs for i in range(1, runs)], max(10_000, 10 * runs)
+    cuts = sorted(set(docs.select(F.percentile_approx("doc_id", shares, accuracy)).first()[0] or [])) if shares else []
+    bounds = F.split(F.lit(",".join(map(str, cuts))), ",").try_cast("array<long>")
+    # Binary search for the number of cuts below the id.
+    steps = F.lit([1 << k for k in reversed(range(max(1, len(cuts).bit_length())))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) < F.col("doc_id"), at + step).otherwise(at))
     keyed = docs.withColumns(
         {
-            "run": F.when(F.col("doc_id").isNull(), len(cuts)).otherwise(F.size(F.filter(bounds, lambda c: c < F.col("doc_id")))),
+            "run": F.when(F.col("doc_id").isNull(), len(cuts)).otherwise(below),
             "unnamed": F.col("doc_id").isNull(),
             "tie": F.xxhash64("text"),
         }

@@ -30,7 +30,7 @@ def test_own_columns_of_an_operator_may_be_in_the_table(spark, operator, names):
 
 
 def test_the_second_half_gives_way_to_the_next_document(spark):
-    texts = [t or "" for t in ODD] + ["some longer text", "é" * 7, "the last"]
+    texts = [t or "" for t in ODD] + ["some longer text", "é" * 7, *[f"text number {i}" for i in range(600)], "the last"]
     docs = spark.createDataFrame([(3 * i, t or None) for i, t in enumerate(texts)], "doc_id long, text string")
     rows = {r.doc_id // 3: r for r in phrases.compare_with_edits(docs).collect()}
     for i, text in enumerate(texts):
