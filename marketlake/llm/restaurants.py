@@ -19,15 +19,14 @@ looked up without a shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import MULTIPLIER, sets_aside, staged, word_hashes
+from marketlake.llm.common import MULTIPLIER, sets_aside, settings, staged, word_hashes
 
 #: Share of the training tokens from which a word is looked up without a shuffle (so at most a million).
 COMMON_SHARE = 1e-6
@@ -35,10 +34,8 @@ DISCOUNT, STRENGTH = 0.75, 1.0
 SWEEPS, KEPT = 8, 5
 #: Key of the end of a text, which is also what stands before its first word.
 END = 0
-#: The shuffle files of a finished step are not read again.
-RELEASED = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 #: Seating takes short rows, so many fit a batch.
-SEATING = RELEASED | {"spark.sql.execution.arrow.maxRecordsPerBatch": "100000"}
+SEATING = {"spark.sql.execution.arrow.maxRecordsPerBatch": "100000"}
 
 
 def uniforms(keys: np.ndarray, seed: int, step: int) -> np.ndarray:
@@ -92,18 +89,6 @@ def seat(customers: np.ndarray, fresh: np.ndarray, keys: np.ndarray, seed: int)
     return tables
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def _seater(draws: int, seed: int):
     """Column function of (key, customers, weight of a new table): tables opened, averaged over ``draws``."""
 
@@ -242,8 +227,7 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text") -> DataFrame:
     texts = keyed.select("text_key", whole.alias("_bytes"), F.col(learn).alias("learn"))
     spark = docs.sparkSession
     counted = texts.select("_bytes", "learn").mapInPandas(_count_pairs, "before long, word long, n long")
-    with _settings(spark, RELEASED):
-        pairs = staged(counted.groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
+    pairs = staged(counted.groupBy("before", "word").agg(F.sum("n").alias("n")), "pairs")
     words = staged(pairs.groupBy(F.col("word").alias("key")).agg(F.sum("n").alias("n")), "counts")
     tokens, distinct, ends = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.coalesce(F.sum(F.when(F.col("key") == END, F.col("n"))), F.lit(0))
@@ -276,10 +260,9 @@ def score_texts(docs: DataFrame, learn: str, text: str = "text") -> DataFrame:
     )
     pair = F.xxhash64("before", "word").alias("pair")
     asked = texts.select("text_key", "_bytes").mapInPandas(_list_pairs, "text_key long, before long, word long").select("text_key", pair)
-    with _settings(spark, SEATING):
+    with settings(spark, SEATING):
         follow = follow_scores(pairs).select(pair, "score")
-    with _settings(spark, RELEASED):
-        follows = staged(asked.join(follow, "pair").groupBy("text_key").agg(F.sum("score").alias("score")), "follows")
+    follows = staged(asked.join(follow, "pair").groupBy("text_key").agg(F.sum("score").alias("score")), "follows")
     # Copies of a text add the same amounts, so their sums are divided by the number of copies.
     plain = direct.groupBy("text_key").agg(F.count("*").alias("copies"), *[F.max(c).alias(c) for c in ("n_tokens", "n_known", "base_score")])
     result = plain.join(follows, "text_key").join(rare, "text_key", "left").select(
