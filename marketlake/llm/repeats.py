@@ -135,7 +135,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) ->
         F.count("*").alias("copies"), F.max(F.octet_length("_bytes")).alias("end")
     )
     copied = copies.where("copies > 1").select("text_key", F.lit(0).alias("begin"), "end")
-    covered = repeated.union(single).union(copied).groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("covered"))
+    # Stored before the texts are joined, so that the strings and the texts are not shuffled at the same time.
+    covered = staged(
+        repeated.union(single).union(copied).groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("covered")),
+        "covered",
+    )
 
     @F.pandas_udf("n_removed long, n_spans long, kept binary, kept_sha256 string")
     def cut(column: pd.Series, spans: pd.Series) -> pd.DataFrame:
