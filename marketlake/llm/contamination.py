@@ -7,6 +7,9 @@ each other. So shared q-grams are counted in overlapping diagonal bands; only
 regions that reach the bound are aligned, within their band, to get the exact
 number of edits.
 
+Items too short for a q-gram are matched exactly, where they stand as words of
+their own.
+
 A batch of documents is searched as one array. Benchmarks are held in blocks of
 bounded size, and every document is searched for every block in one pass.
 """
@@ -16,6 +19,7 @@ from __future__ import annotations
 from collections import defaultdict
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,6 +30,8 @@ Q = 12
 EDIT_SHARE = 0.05
 #: Characters of benchmark items per block (about 16 bytes of index each).
 BLOCK_CHARACTERS = 2_000_000
+#: Characters of a whole benchmark, which every worker holds; larger ones must be searched in parts.
+BENCHMARK_CHARACTERS = 40_000_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = np.uint64(22)
 STEP = np.int64(1) << 32
@@ -76,6 +82,20 @@ class Block:
         self.offsets = np.concatenate([np.arange(len(g)) for g in grams])[order]
         self.seen = np.zeros(1 << int(FILTER_BITS), bool)
         self.seen[self.hashes >> (np.uint64(64) - FILTER_BITS)] = True
+        self.short = ahocorasick.Automaton()
+        for item, text in enumerate(self.texts):
+            if len(text) < Q:
+                self.short.add_word(text, item)
+        self.short.make_automaton()
+
+    def words(self, text: str) -> list[tuple[int, int, int]]:
+        """(item, start, end) of the short items that no letter or digit touches."""
+        found = []
+        for last, item in self.short.iter(text) if len(self.short) else ():
+            start, end = last + 1 - len(self.texts[item]), last + 1
+            if not any(map(str.isalnum, text[max(0, start - 1) : start] + text[end : end + 1])):
+                found.append((item, start, end))
+        return found
 
     def candidates(self, chars: np.ndarray) -> np.ndarray:
         """Distinct (item, band) rows in which the shared q-grams reach the bound."""
@@ -144,12 +164,19 @@ def search(block: Block, texts: list[str | None]) -> list[list[tuple[int, int, i
     out: dict[int, dict[tuple[int, int], tuple[int, int, int, int]]] = defaultdict(dict)
     for (doc, item, _), (edits, start, end) in sorted(best.items()):
         out[doc][item, end] = (block.ids[item], start, end, edits)
+    for doc, whole in enumerate(texts):
+        for item, start, end in block.words(whole):
+            out[doc][item, end] = (block.ids[item], start, end, 0)
     return [sorted(out[doc].values()) if doc in out else [] for doc in range(len(texts))]
 
 
 def blocks_of(benchmark: DataFrame) -> list[Block]:
-    """The benchmark's distinct texts of at least ``Q`` characters, in blocks."""
-    rows = benchmark.where(F.length("text") >= Q).groupBy("text").agg(F.min("item_id").alias("item_id")).orderBy("item_id")
+    """The benchmark's distinct texts in blocks; blank ones are left out."""
+    named = benchmark.where(F.trim("text") != "")
+    size = named.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    if size > BENCHMARK_CHARACTERS:
+        raise ValueError(f"the benchmark has {size} characters; search it in parts of at most {BENCHMARK_CHARACTERS}")
+    rows = named.groupBy("text").agg(F.min("item_id").alias("item_id")).orderBy("item_id")
     blocks: list[tuple[list[int], list[str]]] = []
     room = 0
     for row in rows.toLocalIterator():
@@ -166,8 +193,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     """Array of (item_id, start, end, edits) for the benchmark items that a row's text contains.
 
     Missing and empty texts contain none. Items with equal texts count as the
-    one with the smallest id (-1 if it has none); items shorter than ``Q``
-    characters are too common to be evidence and are left out.
+    one with the smallest id (-1 if it has none); blank items are left out.
     """
     found = F.expr(f"cast(array() as {OVERLAPS})")
     for block in blocks_of(benchmark):

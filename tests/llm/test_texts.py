@@ -127,6 +127,11 @@ def test_capitals_are_no_edits_beside_a_letter_with_a_longer_lower_case():
     assert contamination.search(block, ["İ " + item.upper()]) == [[(7, 2, 2 + len(item), 0)]]
 
 
+def test_short_benchmark_items_are_found_as_words():
+    block = contamination.Block([1, 2], ["pi = 3.14", "ohm"])
+    assert contamination.search(block, ["So PI = 3.14, or 1 Ohm.", "pi = 3.141 ohms", None]) == [[(1, 3, 12, 0), (2, 19, 22, 0)], [], []]
+
+
 def test_toxic_terms_are_learned_folded_and_excused(spark):
     rows = [(f"plain words {i} here", 0) for i in range(60)] + [(f"plain blorgish{i % 3} words {i}", 1) for i in range(30)]
     lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
