@@ -38,8 +38,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    """Documents that contain no benchmark item; items of a few characters are no sign of a copied benchmark."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.length("text") >= contamination.Q)
     return docs.where(F.size(contamination.benchmark_overlaps(docs, benchmark)) == 0)
 
 
