@@ -1,6 +1,7 @@
 """Sales reports whose rules need more than their reference SQL: laws, month closings and single values."""
 
 from datetime import datetime, timezone
+from math import asin, cos, radians, sin, sqrt
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,46 @@ def test_the_version_known_at_a_time_is_the_latest_or_the_first(spark):
     ]
 
 
+def largest_row_count(plan):
+    """The most rows that any step of an executed plan gave."""
+    kind = plan.getClass().getSimpleName()
+    inner = "executedPlan" if kind == "AdaptiveSparkPlanExec" else "plan" if kind.endswith("QueryStageExec") else None
+    found = plan.metrics().get("numOutputRows")
+    children = [getattr(plan, inner)()] if inner else [plan.children().apply(i) for i in range(plan.children().size())]
+    return max([found.get().value() if found.isDefined() else 0, *map(largest_row_count, children)])
+
+
+def test_buyers_and_sellers_of_a_product_are_compared_without_a_row_per_pair(spark):
+    n = 150
+    made_up = {
+        "geolocation": [{"geolocation_zip_code_prefix": z, "geolocation_lat": z * 37 % 101 / 3 - 20, "geolocation_lng": z * 53 % 89 / 2 - 70} for z in range(1, 2 * n + 1)],
+        "sellers": [{"seller_id": f"s{i:03}", "seller_zip_code_prefix": i, "is_active": True} for i in range(1, n + 1)],
+        "customers": [{"customer_id": f"c{i}", "customer_zip_code_prefix": n + i, "is_active": True} for i in range(1, n + 1)],
+        "orders": [{"order_id": f"o{i}", "customer_id": f"c{i}"} for i in range(1, n + 1)],
+        "order_items": [{"order_id": f"o{i}", "order_item_id": 1, "product_id": "p", "seller_id": f"s{i:03}"} for i in range(1, n + 1)],
+    }
+    wh = Warehouse(spark, "unused")
+    for spec in specs.ALL_SPECS:
+        if spec.name in made_up:
+            schema = spec.silver_schema()
+            rows = [tuple(({"is_valid": True} | row).get(c) for c in schema.names) for row in made_up[spec.name]]
+            wh.use_silver(spec.name, spark.createDataFrame(rows, schema))
+    found = sales.nearest_seller_sourcing(wh)
+    result = {r.order_id: r for r in found.collect()}
+    assert largest_row_count(found._jdf.queryExecution().executedPlan()) <= 2 * n
+
+    place = {g["geolocation_zip_code_prefix"]: (g["geolocation_lat"], g["geolocation_lng"]) for g in made_up["geolocation"]}
+
+    def km(a, b):
+        (p, q), (r, s) = (map(radians, place[z]) for z in (a, b))
+        return 2 * 6371 * asin(sqrt(sin((r - p) / 2) ** 2 + cos(p) * cos(r) * sin((s - q) / 2) ** 2))
+
+    assert len(result) == n
+    for i in range(1, n + 1):
+        nearest, seller = min((round(km(s, n + i), 6), f"s{s:03}") for s in range(1, n + 1))
+        assert (round(result[f"o{i}"].nearest_km, 6), result[f"o{i}"].nearest_seller_id) == (nearest, seller)
+
+
 def test_words_lose_case_and_accents():
     assert sales.plain_words("Não, NAO! É ruim2ruim") == ["e", "nao", "ruim"]
     assert sales.plain_words(None) == []
