@@ -32,6 +32,16 @@ def _utc(ts):
     return None if ts is None else (ts.replace(tzinfo=UTC) if ts.tzinfo is None else ts.astimezone(UTC))
 
 
+def test_landed_and_archived_files_take_less_room_than_the_text_they_hold(spark, tmp_path):
+    rows = spark.range(2000).select(F.concat(F.lit("order"), "id").alias("order_id"), F.timestamp_seconds(F.lit(1)).alias("landed_at")).coalesce(1)
+    text = sum(len(f'{{"order_id":"order{i}"}}\n') for i in range(2000))
+    land(rows.drop("landed_at"), str(tmp_path / "landing"))
+    archive_batches(rows, str(tmp_path / "archive"))
+    for folder in ("landing", "archive"):
+        assert 0 < sum(f.stat().st_size for f in (tmp_path / folder).rglob("part-*.json*")) < text / 3
+    assert read_bronze(spark, str(tmp_path / "landing"), rows.drop("landed_at").schema).count() == 2000
+
+
 def test_json_round_trip_is_lossless(spark):
     # Made-up rows for the test: text with accents, emoji, line breaks, edge spaces.
     rows = [

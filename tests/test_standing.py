@@ -1,6 +1,7 @@
 """Jobs that change a standing warehouse: bucketed merges, the sales board, deletions, erasure and rollback."""
 
 import glob
+import gzip
 import os
 import tempfile
 from datetime import date, datetime, timedelta, timezone
@@ -158,6 +159,8 @@ def test_no_file_holds_the_data_of_an_erased_buyer(spark, lake):
     for path in glob.glob(f"{lake}/**/*", recursive=True):
         if path.endswith(".json"):
             text += open(path, "rb").read()
+        elif path.endswith(".json.gz"):
+            text += gzip.open(path).read()
         elif path.endswith(".parquet") and os.path.isfile(path):
             text += str(spark.read.parquet(path).collect()).encode()
     assert b"person-new" in text and b"title of o3" in text and b"title of o4" in text
