@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.functions.geo import EARTH_RADIUS_KM
-from marketlake.operators.components import connected_components
+from marketlake.operators.components import connected_components, contract, smallest_neighbours
 from marketlake.operators.spatial import near_pairs
 from marketlake.plans import approx
 from marketlake.plans.catalog import Warehouse
@@ -76,6 +76,17 @@ def test_connected_components_equal_union_find(spark, points):
     assert got == want
 
 
+def test_edges_of_a_densely_linked_group_are_followed_once(spark):
+    dense = [(a, b) for a in range(40) for b in range(a)]
+    chain = [(100 + a, 101 + a) for a in range(9)]
+    edges = spark.createDataFrame(dense + chain, "a long, b long")
+    left = [tuple(r) for r in contract(edges, smallest_neighbours(edges)).collect()]
+    assert sorted(left) == [(100 + a, 101 + a) for a in range(8)]
+    nodes = spark.createDataFrame([(i,) for i in [*range(40), *range(100, 110), 200]], "id long")
+    got = {r.id: r.component for r in connected_components(nodes, edges).collect()}
+    assert got == {**{i: 0 for i in range(40)}, **{i: 100 for i in range(100, 110)}, 200: 200}
+
+
 def test_approximations_within_bounds(spark, sf_dir):
     wh = Warehouse(spark, sf_dir)
     exact = duckdb_frame(
