@@ -6,7 +6,9 @@ import math
 import os
 import random
 import re
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -127,6 +129,17 @@ def test_capitals_are_no_edits_beside_a_letter_with_a_longer_lower_case():
     assert contamination.search(block, ["İ " + item.upper()]) == [[(7, 2, 2 + len(item), 0)]]
 
 
+def test_long_batches_are_searched_in_portions(spark, monkeypatch):
+    sizes = []
+    whole = contamination.search
+    monkeypatch.setattr(contamination, "search", lambda block, texts: sizes.append(sum(len(t or "") for t in texts)) or whole(block, texts))
+    item = "an item long enough to be found by its parts"
+    texts = pd.Series([None, "x" * 400_000 + item, "y" * 400_000, "", "z" * 700_000, item])
+    search = contamination._searcher(SimpleNamespace(value=contamination.Block([7], [item]))).func
+    assert [[x["start"] for x in found] for found in search(texts)] == [[], [400_000], [], [], [], [0]]
+    assert sum(sizes) == texts.str.len().sum() and max(sizes) == 700_000
+
+
 def test_short_benchmark_items_are_found_as_words():
     block = contamination.Block([1, 2], ["pi = 3.14", "ohm"])
     assert contamination.search(block, ["So PI = 3.14, or 1 Ohm.", "pi = 3.141 ohms", None]) == [[(1, 3, 12, 0), (2, 19, 22, 0)], [], []]
