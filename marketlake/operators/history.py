@@ -24,18 +24,16 @@ def as_known(facts: DataFrame, history: DataFrame, key: str, at: str, columns: S
 
     That is the version with the latest start not after ``at`` or, if there is
     none, the earliest. Rows whose key is NULL or unknown get NULLs; no row is
-    multiplied or dropped. Versions are looked up once per distinct key and time
-    and joined back on both, which spreads a hot key over its times. The
-    versions of one key are few (at most one per extract run).
+    multiplied or dropped. All versions of a key meet its rows in one join, whose
+    hot keys adaptive execution splits; they are few (at most one per extract run).
     """
     versions = history.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("start_date", *columns))).alias("_versions")
     )
-    wanted = facts.where(F.col(key).isNotNull()).select(key, at).distinct().join(versions, key)
     started = F.filter("_versions", lambda v: v["start_date"] <= F.col(at))
     known = F.when(F.size(started) > 0, F.element_at(started, -1)).otherwise(F.element_at("_versions", 1))
-    found = wanted.select(key, at, known.alias("_known")).select(key, at, *[F.col(f"_known.{c}").alias(c) for c in columns])
-    return facts.join(found, [key, at], "left")
+    found = facts.join(versions, key, "left").withColumn("_known", known)
+    return found.select(key, at, *[c for c in facts.columns if c not in (key, at)], *[F.col(f"_known.{c}").alias(c) for c in columns])
 
 
 def history_violations(history: DataFrame, keys: Sequence[str]) -> DataFrame:

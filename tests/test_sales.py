@@ -65,6 +65,14 @@ def test_the_version_known_at_a_time_is_the_latest_or_the_first(spark):
     ]
 
 
+def test_versions_are_looked_up_in_one_join(spark):
+    history = spark.createDataFrame([("a", datetime(2024, 1, 5, tzinfo=UTC), "one")], "k string, start_date timestamp, v string")
+    facts = spark.createDataFrame([(7, "a", datetime(2024, 1, 8, tzinfo=UTC))] * 2, "n long, k string, at timestamp")
+    found = as_known(facts, history, "k", "at", ["v"])
+    assert found.columns == ["k", "at", "n", "v"] and [r.v for r in found.collect()] == ["one", "one"]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def largest_row_count(plan):
     """The most rows that any step of an executed plan gave."""
     kind = plan.getClass().getSimpleName()
