@@ -61,6 +61,14 @@ def test_a_small_batch_leaves_other_buckets_in_place(spark, tiny_dir, lake, spec
     assert same(spark, lake, spec, build_silver(spec, landed.where(F.col("landed_at") < F.lit(newest)).unionByName(change)))
 
 
+def test_storing_a_table_moves_no_row_to_another_task(spark, lake):
+    made_up = spark.range(0, 200, numPartitions=3).select(F.col("id").cast("string").alias("k"), F.lit(NOW).alias("updated_at"))
+    write_buckets(made_up.withColumn("task", F.spark_partition_id()), lake, "k")
+    stored = spark.read.parquet(*stored_folders(spark, lake).values())
+    files = stored.groupBy(F.input_file_name()).agg(F.count_distinct("task").alias("tasks"), F.count("*").alias("n")).collect()
+    assert {f.tasks for f in files} == {1} and sum(f.n for f in files) == 200
+
+
 def board_rows(spark, lake):
     return {(r.day, r.order_status): (r.order_count, r.item_count, r.total_sales) for r in board.read_board(spark, lake).collect()}
 
