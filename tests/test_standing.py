@@ -69,6 +69,13 @@ def test_storing_a_table_moves_no_row_to_another_task(spark, lake):
     assert {f.tasks for f in files} == {1} and sum(f.n for f in files) == 200
 
 
+def test_stored_ids_take_little_more_than_half_their_length(spark, lake):
+    made_up = spark.range(20000).select(F.sha2(F.col("id").cast("string"), 256).alias("k"), F.lit(NOW).alias("updated_at"))
+    write_buckets(made_up, lake, "k", buckets=1)
+    files = glob.glob(f"{lake}/**/bucket=*/part-*.parquet", recursive=True)
+    assert 0 < sum(os.path.getsize(f) for f in files) < 0.7 * 64 * 20000
+
+
 def board_rows(spark, lake):
     return {(r.day, r.order_status): (r.order_count, r.item_count, r.total_sales) for r in board.read_board(spark, lake).collect()}
 
