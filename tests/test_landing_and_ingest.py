@@ -1,5 +1,6 @@
 """Landing JSON round trips, bronze reads, archive, audit, event log and the extract run."""
 
+import gzip
 import tempfile
 from datetime import datetime, timezone
 
@@ -42,6 +43,15 @@ def test_landed_and_archived_files_take_less_room_than_the_text_they_hold(spark,
     assert read_bronze(spark, str(tmp_path / "landing"), rows.drop("landed_at").schema).count() == 2000
 
 
+def test_archiving_packs_files_at_the_fastest_level(spark, tmp_path):
+    made_up = spark.range(5000).select(F.sha2((F.col("id") % 900).cast("string"), 256).alias("k"), F.timestamp_seconds(F.lit(1)).alias("landed_at"))
+    archive_batches(made_up.coalesce(1), str(tmp_path))
+    (packed,) = [f.read_bytes() for f in tmp_path.rglob("part-*.json.gz")]
+    text = gzip.decompress(packed)
+    fast, small = (len(gzip.compress(text, level)) for level in (1, 6))
+    assert abs(len(packed) - fast) < abs(len(packed) - small)
+
+
 def test_json_round_trip_is_lossless(spark):
     # Made-up rows for the test: text with accents, emoji, line breaks, edge spaces.
     rows = [
