@@ -2,11 +2,12 @@
 
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from marketlake.llm import disclosure, language, phrases, repeats, restaurants, shingles
+from marketlake.llm import disclosure, jobs, language, phrases, pieces, repeats, restaurants, shingles
 from marketlake.llm.common import fold, read_documents
 from tests.llm.test_texts import ODD
 
@@ -89,3 +90,19 @@ def test_the_pipeline_runs_over_an_empty_table(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
     assert docs.count() == 0
+
+
+def test_stages_take_few_texts_at_once_and_remember_few_words(spark, tmp_path, monkeypatch):
+    @F.pandas_udf("long")
+    def at_once(texts: pd.Series) -> pd.Series:
+        return pd.Series(len(texts), index=texts.index)
+
+    made_up = spark.range(1000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    made_up.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", lambda spark, docs, folder: docs.withColumn("n", at_once("text")))])
+    assert corpus_pipeline.run(spark, str(tmp_path)).agg(F.max("n")).first()[0] <= 200
+    vocabulary = pieces.load_vocabulary(jobs.piece_model())
+    few, many = pieces.Codec(vocabulary, remembered=10), pieces.Codec(vocabulary)
+    texts = [f"word{i} and word{i + 1}" for i in range(100)]
+    assert [few.encode(t) for t in texts] == [many.encode(t) for t in texts]
+    assert len(few.words) < 20 < len(many.words)
