@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake import specs
+from marketlake.functions.quality import to_money
 from marketlake.plans.deletions import read_deletions, sync_deletions
 from marketlake.plans.erasure import erase_inactive_customers
 from marketlake.plans.ingest import archive_path, landing_path
+from marketlake.plans.repair import compare, unmatched
 from marketlake.plans.rollback import rebuild_without
 from marketlake.plans.silver import build_silver
 from marketlake.plans.standing import bucket_column, merge_silver, read_silver, silver_root
@@ -195,3 +197,25 @@ def test_silver_is_rebuilt_without_bad_runs(spark, lake):
     assert list(errors) == ["silver_orders"] and latest_commit(spark, silver_root(lake, specs.ORDERS)) is None
     history = {(r.seller_id, r.seller_zip_code_prefix, r.start_date.replace(tzinfo=UTC), r.is_active) for r in silver(spark, lake, specs.SELLERS).collect()}
     assert history == {("s1", 1, day(1), True), ("s2", 3, day(12), True)}
+
+
+def test_source_and_silver_are_compared_by_digests_before_whole_rows(spark):
+    spec = specs.PAYMENTS
+    given = [("a", 1, "card", None, 2.5, None), ("b", 1, None, 3, float("nan"), None), ("c", 1, "card", 1, 1.0, None), (None, 1, "card", 1, 1.0, None)]
+    source = spark.createDataFrame(given, spec.schema)
+    stored = to_money(source, spec.money)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        same = unmatched(spec, stored, source)
+        assert same.isEmpty()
+        plan = same._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "hashpartitioning(digest_1" in plan and "hashpartitioning(order_id" not in plan
+    # A NULL that changes places with a value is a difference too.
+    swapped = F.when(F.col("order_id") == "a", 1).otherwise(F.col("payment_installments")).cast("long")
+    changed = stored.where("order_id != 'c'").withColumns({"payment_installments": swapped, "payment_type": F.when(F.col("order_id") != "a", F.col("payment_type"))})
+    found = {r["order_id"]: (r["difference"], r["changed_columns"]) for r in compare(spec, changed, source).collect()}
+    assert found == {"a": ("changed", "payment_type,payment_installments"), "c": ("missing", None)}
